@@ -64,3 +64,15 @@ def ensure_parent(path: str) -> None:
         path = path[len("file:"):]
     if path.startswith("/"):
         os.makedirs(os.path.dirname(path.rstrip("/")) or "/", exist_ok=True)
+
+
+def materialize(spark: SparkSession, df, label: str):
+    """Write ``df`` as Parquet below the work root and read it back.
+
+    This cuts the lineage of a table that several later steps reuse (for
+    example the inputs of iterative fits): a lost executor then re-reads
+    the written files instead of recomputing the whole plan.
+    """
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

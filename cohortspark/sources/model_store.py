@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
+from ..operators.newton import LogisticNewtonModel
 
-def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
 
+def save(spark: SparkSession, model, path: str) -> None:
+    """Save an MLlib pipeline model or a Newton logistic model below ``path``."""
+    if isinstance(model, LogisticNewtonModel):
+        model.save(spark, f"{path}/logistic")
+    else:
+        model.write().overwrite().save(f"{path}/pipeline")
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+
+def load(spark: SparkSession, path: str):
+    """Load what :func:`save` wrote."""
+    try:
+        return LogisticNewtonModel.load(spark, f"{path}/logistic")
+    except Exception:  # the folder holds a pipeline instead
+        return PipelineModel.load(f"{path}/pipeline")

@@ -29,15 +29,18 @@ def first_icu_day(stays: DataFrame) -> DataFrame:
                  F.to_date(F.min("intime")).alias("first_icu_day")))
 
 
-def admission_code_flags(diagnoses: DataFrame, procedures: DataFrame,
-                         infection=codes.INFECTION_PREFIXES,
-                         explicit=codes.EXPLICIT_SEPSIS_PREFIXES,
-                         organ=codes.ORGAN_DYSFUNCTION_PREFIXES,
-                         ventilation=codes.VENTILATION_PREFIXES) -> DataFrame:
-    """One row per admission with any criterion code: four boolean flags.
+CRITERIA = ("explicit", "infection", "organ", "ventilation")
+
 
-    Diagnosis and procedure rows are flagged, narrowed to flagged rows,
-    stacked and aggregated once, so repeated rows and codes change nothing.
+def flag_code_rows(diagnoses: DataFrame, procedures: DataFrame,
+                   infection=codes.INFECTION_PREFIXES,
+                   explicit=codes.EXPLICIT_SEPSIS_PREFIXES,
+                   organ=codes.ORGAN_DYSFUNCTION_PREFIXES,
+                   ventilation=codes.VENTILATION_PREFIXES) -> DataFrame:
+    """Diagnosis and procedure rows narrowed to ``hadm_id`` and four criterion flags.
+
+    Only rows that meet some criterion are kept, so the rows that reach a
+    shuffle are few; works on batch and streaming inputs alike.
     """
     code = F.col("icd9_code")
     dx = diagnoses.select(
@@ -52,8 +55,16 @@ def admission_code_flags(diagnoses: DataFrame, procedures: DataFrame,
         F.lit(False).alias("explicit"), F.lit(False).alias("infection"), F.lit(False).alias("organ"),
         codes.prefix_match(code, ventilation).alias("ventilation"),
     ).where("ventilation")
-    return (dx.unionByName(px).groupBy("hadm_id")
-            .agg(*[F.bool_or(c).alias(c) for c in ("explicit", "infection", "organ", "ventilation")]))
+    return dx.unionByName(px)
+
+
+def admission_code_flags(diagnoses: DataFrame, procedures: DataFrame, **code_sets) -> DataFrame:
+    """One row per admission with any criterion code: four boolean flags.
+
+    Flagged rows are aggregated once, so repeated rows and codes change nothing.
+    """
+    return (flag_code_rows(diagnoses, procedures, **code_sets).groupBy("hadm_id")
+            .agg(*[F.bool_or(c).alias(c) for c in CRITERIA]))
 
 
 def icu_admission_flags(diagnoses: DataFrame, procedures: DataFrame, stays: DataFrame, **code_sets) -> DataFrame:

@@ -11,7 +11,7 @@ histogram, so no task ever holds a patient's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes
@@ -65,28 +65,36 @@ def value_histogram(chartevents: DataFrame, items=None) -> DataFrame:
             .groupBy("subject_id", "vital", "day", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _weighted_stats(with_max: bool = False) -> list[F.Column]:
-    """Row count, and mean / exact median / sample std of non-null values, from histogram rows."""
+def _weighted_stats(hist: DataFrame, keys: list[str], with_max: bool = False) -> DataFrame:
+    """Row count, and mean / exact median / sample std of non-null values, per group of histogram rows.
+
+    The sample deviation is taken around the group mean (two passes), which
+    stays exact for constant values and avoids the cancellation of the
+    sum-of-squares form.  The group mean comes from a window over the same
+    keys as the aggregation, so both share one shuffle; a group holds at most
+    its distinct (day, value) pairs, however many rows it has.
+    """
     v, n = F.col("value"), F.col("rows")
+    group = Window.partitionBy(*keys)
+    nv_over = F.sum(F.when(v.isNotNull(), n)).over(group)
+    centred = hist.withColumn("_mean", F.try_divide(F.sum(v * n).over(group), nv_over))
     nv = F.sum(F.when(v.isNotNull(), n))
-    s1 = F.sum(v * n)
-    s2 = F.sum(v * v * n)
-    var = F.try_divide(s2 - s1 * s1 / nv, nv - 1)
+    ss = F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean")))
     out = [
         F.sum(n).cast("bigint").alias("len"),
-        F.try_divide(s1, nv).alias("mean"),
+        F.try_divide(F.sum(v * n), nv).alias("mean"),
         F.percentile(v, F.lit(0.5), n).alias("median"),
-        F.when(nv >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std"),
+        F.when(nv >= 2, F.sqrt(ss / (nv - 1))).alias("std"),
     ]
     if with_max:
         out.insert(1, F.max(v).alias("max"))
-    return out
+    return centred.groupBy(*keys).agg(*out)
 
 
 def measurement_stats(chartevents: DataFrame, items=None) -> DataFrame:
     """Per patient and vital over all rows: len, max, mean, exact median and sample std."""
     hist = value_histogram(chartevents, items)
-    return (hist.groupBy("subject_id", "vital").agg(*_weighted_stats(with_max=True))
+    return (_weighted_stats(hist, ["subject_id", "vital"], with_max=True)
             .select("subject_id", "vital", "len", "max", "mean", "median", "std"))
 
 
@@ -130,7 +138,7 @@ def window_stats(chartevents: DataFrame, anchors: DataFrame, windows=FEATURE_WIN
     tagged = anchored_histogram(value_histogram(chartevents, items), anchors)
     tags = F.array_compact(F.array(*[F.when(_in_window(w), F.lit(w)) for w in windows]))
     exploded = tagged.select("subject_id", "vital", "value", "rows", F.explode(tags).alias("window"))
-    return (exploded.groupBy("subject_id", "window", "vital").agg(*_weighted_stats())
+    return (_weighted_stats(exploded, ["subject_id", "window", "vital"])
             .select("subject_id", "window", "vital", "len", "mean", "median", "std"))
 
 

@@ -54,9 +54,16 @@ def patient_documents(eligible: DataFrame) -> DataFrame:
 
 
 def patient_tokens(tokens: DataFrame) -> DataFrame:
-    """Each patient's kept tokens in document order, from note-level tokens."""
-    ordered = F.array_sort(F.collect_list(F.struct("chartdate", "text", "tokens")))
-    return (tokens.groupBy("subject_id")
+    """Each patient's kept tokens in document order, from note-level tokens.
+
+    Notes are numbered in document order (date, then text) by a window sort,
+    which spills to disk, so only the numbers and tokens are collected per
+    patient, never the note texts.
+    """
+    order = Window.partitionBy("subject_id").orderBy("chartdate", "text")
+    numbered = tokens.select("subject_id", F.row_number().over(order).alias("_pos"), "tokens")
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", "tokens")))
+    return (numbered.groupBy("subject_id")
             .agg(F.flatten(F.transform(ordered, lambda x: x["tokens"])).alias("tokens")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import codes
 from ..operators import notes as N
 from ..operators import topics as TP
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources.tables import Tables
 from .cohort import SEPSIS_COHORT_SQL, cohort_table
 
@@ -70,12 +70,12 @@ class TopicRun:
 
     def __init__(self, spark: SparkSession, root: str, k: int = TOPICS, max_iter: int = TOPIC_ITERATIONS,
                  seed: int = SEED, vocab_size: int = VOCABULARY_SIZE):
-        tokens = _note_tokens(spark, root)
+        tokens = materialize(spark, _note_tokens(spark, root).select("subject_id", "tokens"), "note_tokens")
         vocab_dir = new_work_dir(spark, "vocabulary")
         N.vocabulary(tokens, vocab_size).write.mode("overwrite").parquet(vocab_dir)
         self.vocab = spark.read.parquet(vocab_dir)
         counts_dir = new_work_dir(spark, "term_vectors")
-        TP.count_vectors(N.patient_tokens(tokens), self.vocab).select("subject_id", "features") \
+        TP.count_vectors_from_counts(N.term_counts(tokens, self.vocab), self.vocab, tokens) \
             .write.mode("overwrite").parquet(counts_dir)
         self.counts = spark.read.parquet(counts_dir)
         self.model = TP.fit_topics(self.counts, k=k, max_iter=max_iter, seed=seed)

@@ -155,3 +155,33 @@ def vital_name(itemid: Column, items: dict[str, tuple[int, ...]] | None = None)
 def vital_item_ids(items: dict[str, tuple[int, ...]] | None = None) -> list[int]:
     items = items or VITAL_ITEMS
     return sorted(i for ids in items.values() for i in ids)
+
+
+def _flag(match: Column) -> Column:
+    return match.cast("int")
+
+
+def infection_flag(code: Column, prefixes: Iterable[str] = INFECTION_PREFIXES) -> Column:
+    """1 when a diagnosis code starts with an Angus infection prefix, else 0 (null code gives 0)."""
+    return _flag(prefix_match(code, prefixes))
+
+
+def explicit_sepsis_flag(code: Column, prefixes: Iterable[str] = EXPLICIT_SEPSIS_PREFIXES) -> Column:
+    """1 for severe sepsis or septic shock codes, else 0."""
+    return _flag(prefix_match(code, prefixes))
+
+
+def organ_dysfunction_flag(code: Column, prefixes: Iterable[str] = ORGAN_DYSFUNCTION_PREFIXES) -> Column:
+    """1 for acute organ dysfunction diagnosis codes, else 0."""
+    return _flag(prefix_match(code, prefixes))
+
+
+def ventilation_flag(code: Column, prefixes: Iterable[str] = VENTILATION_PREFIXES) -> Column:
+    """1 for mechanical ventilation *procedure* codes, else 0."""
+    return _flag(prefix_match(code, prefixes))
+
+
+def in_code_set(col: Column, values: Iterable[str], fold_case: bool = False) -> Column:
+    """Exact membership of ``col`` (lower-cased first when ``fold_case``); null gives false."""
+    c = F.lower(col) if fold_case else col
+    return F.coalesce(c.isin(distinct(values)), F.lit(False))

@@ -115,6 +115,24 @@ def _in_window(name: str) -> F.Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def relative_window(events: DataFrame, anchors: DataFrame, lo: int, hi: int | None,
+                    time_col: str = "charttime") -> DataFrame:
+    """Events of anchored patients from ``lo`` to ``hi`` days before the anchor day (``hi=None``: no limit).
+
+    ``anchors`` holds ``(subject_id, lastDay)``, one row per patient.
+    """
+    a = anchors.select("subject_id", "lastDay")
+    off = offset_days("lastDay", "_day")
+    cond = off >= lo if hi is None else off.between(lo, hi)
+    return (events.withColumn("_day", F.to_date(time_col)).join(a, "subject_id")
+            .where(cond).select(*events.columns))
+
+
+def fill_missing(df: DataFrame, columns, value: float = 0.0) -> DataFrame:
+    """Replace nulls in ``columns`` by ``value`` (missing features become 0)."""
+    return df.fillna(value, subset=list(columns))
+
+
 def anchored_histogram(hist: DataFrame, anchors: DataFrame) -> DataFrame:
     """Histogram rows of anchored patients with their ``offset`` from the anchor day.
 

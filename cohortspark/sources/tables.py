@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _B, _I, _S, _D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
@@ -49,6 +50,17 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """Pick, rename and type the columns a stage needs.
+
+    ``renames`` maps a source column to its name in ``schema``.  Values that
+    do not convert become null (``try_cast``) rather than failing the job.
+    """
+    source = {v: k for k, v in (renames or {}).items()}
+    return df.select(*[F.col(f"`{source.get(f.name, f.name)}`").try_cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortspark.functions import codes
 from cohortspark.operators import cohort as C
 from cohortspark.plans import cohort as P
 from tests.frames import diff_rows
@@ -110,3 +112,16 @@ def test_follow_up_gap_sign(spark):
                                  "subject_id bigint, last_date date")
     got = {r.subject_id: r.gap_days for r in C.onset_follow_up(onset, last).collect()}
     assert got == {1: 2, 2: -4, 3: None}
+
+
+def test_flag_helpers(spark):
+    df = spark.createDataFrame([("0389",), ("99592",), ("5849",), ("9671",), (None,), (" 0389",)], "c string")
+    rows = df.select(codes.infection_flag(F.col("c")).alias("i"), codes.explicit_sepsis_flag(F.col("c")).alias("e"),
+                     codes.organ_dysfunction_flag(F.col("c")).alias("o"),
+                     codes.ventilation_flag(F.col("c")).alias("v")).collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0),
+                                        (0, 0, 0, 0)]
+    names = spark.createDataFrame([("Lantus",), ("glucatrol",), (None,)], "m string")
+    got = [r.k for r in names.select(codes.in_code_set(F.col("m"), codes.T1DM_DRUGS, fold_case=True).alias("k"))
+           .collect()]
+    assert got == [True, False, False]

@@ -6,10 +6,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortspark.functions.dates import parse_date
 from cohortspark.sources import result_store
-from cohortspark.sources.tables import SCHEMAS, register_tables, table_name_from_path
+from cohortspark.sources.tables import SCHEMAS, conform, register_tables, table_name_from_path
 from cohortspark.sources.text_files import read_csv, write_csv
 from tests.frames import diff_rows
 from tests.tables import table, write_tables
@@ -107,3 +108,13 @@ def test_result_store_replaces_only_saved_groups(spark, tmp_path):
     assert diff_rows(back.collect(), rows) is None
     only_b = result_store.load(spark, root, grp="B").select("id").collect()
     assert [r.id for r in only_b] == [2]
+
+
+
+def test_conform_picks_renames_and_types(spark):
+    raw = spark.createDataFrame([("7", "2101-01-02", "x"), ("bad", "nope", "y")],
+                                "SUBJECT_ID string, d string, z string")
+    wanted = T.StructType([T.StructField("subject_id", T.LongType()), T.StructField("date", T.DateType())])
+    out = conform(raw, wanted, {"SUBJECT_ID": "subject_id", "d": "date"})
+    assert out.columns == ["subject_id", "date"]
+    assert [tuple(r) for r in out.collect()] == [(7, dt.date(2101, 1, 2)), (None, None)]

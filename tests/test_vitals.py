@@ -131,3 +131,13 @@ def test_history_cutoff_ignores_later_rows(spark, events, anchors):
     before = V.single_window(events, anchors, "history_cutoff").collect()
     after = V.single_window(events.unionByName(later), anchors, "history_cutoff").collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+
+
+def test_relative_window_and_fill(spark, events, anchors):
+    week = V.relative_window(V.filter_items(events), anchors, 1, 8)
+    assert sorted(r.valuenum for r in week.collect()) == [70.0, 90.0]
+    assert week.columns == events.columns
+    later = V.relative_window(V.filter_items(events), anchors, 32, None)
+    assert [r.valuenum for r in later.collect()] == [50.0]
+    df = spark.createDataFrame([(1, None, 2.0)], "k int, a double, b double")
+    assert tuple(V.fill_missing(df, ["a", "b"]).first()) == (1, 0.0, 2.0)

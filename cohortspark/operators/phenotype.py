@@ -1,6 +1,10 @@
 """Type-2 diabetes phenotype from medication orders, lab results and diagnosis codes.
 
-Every rule is a per-patient aggregate or a semi/anti join: patients are
+Every rule is a per-patient flag.  The three record tables are each
+reduced once, with map-side partial aggregation, to per-patient flags that
+are stacked and combined by one aggregation (:func:`patient_flags`); cases,
+controls, labels and counts are all column expressions over that one table,
+so no record table is scanned twice and no join is needed.  Patients are
 never collected to the driver or searched in a list.  ``patient_id`` is
 compared exactly, so an id with a trailing space is a different patient.
 """
@@ -12,40 +16,11 @@ from pyspark.sql import functions as F
 
 from ..functions import codes
 
-
 def drug_class_flags(medication: DataFrame, type1=codes.T1DM_DRUGS, type2=codes.T2DM_DRUGS) -> DataFrame:
     """Medication rows with ``t1``/``t2``: the lower-cased, untrimmed name is in the drug class."""
-    name = F.lower(F.col("medicine"))
     return medication.select("patient_id", "date",
-                             name.isin(codes.distinct(type1)).alias("t1"),
-                             name.isin(codes.distinct(type2)).alias("t2"))
-
-
-def first_drug_dates(medication: DataFrame, type1=codes.T1DM_DRUGS, type2=codes.T2DM_DRUGS) -> DataFrame:
-    """Per patient with a drug of either class: whether it has each class and its first non-null date."""
-    flagged = drug_class_flags(medication, type1, type2).where("t1 OR t2")
-    return flagged.groupBy("patient_id").agg(
-        F.bool_or("t1").alias("has_type1"), F.bool_or("t2").alias("has_type2"),
-        F.min(F.when(F.col("t1"), F.col("date"))).alias("first_type1_date"),
-        F.min(F.when(F.col("t2"), F.col("date"))).alias("first_type2_date"))
-
-
-def diabetes_cases(medication: DataFrame, diagnostic: DataFrame, type2_codes=codes.T2DM_CODES,
-                   type1_drugs=codes.T1DM_DRUGS, type2_drugs=codes.T2DM_DRUGS) -> DataFrame:
-    """``(patient_id, path)`` for patients with a type-2 code who qualify by path A, B or C.
-
-    A: no type-1 drug; B: a type-1 drug and no type-2 drug; C: both, with the
-    first type-2 drug strictly before the first type-1 drug.
-    """
-    coded = diagnostic.where(F.col("code").isin(codes.distinct(type2_codes))).select("patient_id").distinct()
-    drugs = first_drug_dates(medication, type1_drugs, type2_drugs)
-    t1 = F.coalesce(F.col("has_type1"), F.lit(False))
-    t2 = F.coalesce(F.col("has_type2"), F.lit(False))
-    path = (F.when(~t1, F.lit("A"))
-            .when(~t2, F.lit("B"))
-            .when(F.col("first_type2_date") < F.col("first_type1_date"), F.lit("C")))
-    return (coded.join(drugs, "patient_id", "left").select("patient_id", path.alias("path"))
-            .where(F.col("path").isNotNull()))
+                             codes.in_code_set(F.col("medicine"), type1, fold_case=True).alias("t1"),
+                             codes.in_code_set(F.col("medicine"), type2, fold_case=True).alias("t2"))
 
 
 def is_glucose_test(test_name: F.Column) -> F.Column:
@@ -59,66 +34,134 @@ def is_abnormal_glucose(test_name: F.Column, value: F.Column) -> F.Column:
     return F.coalesce(fasting | random, F.lit(False))
 
 
+def is_normal_glucose(test_name: F.Column, value: F.Column) -> F.Column:
+    return F.coalesce(is_glucose_test(test_name), F.lit(False)) & ~is_abnormal_glucose(test_name, value)
+
+
 def normal_glucose(lab_result: DataFrame) -> DataFrame:
     """Glucose test rows that break no abnormal-glucose threshold, unchanged."""
-    name, value = F.col("test_name"), F.col("value")
-    return lab_result.where(F.coalesce(is_glucose_test(name), F.lit(False)) & ~is_abnormal_glucose(name, value))
+    return lab_result.where(is_normal_glucose(F.col("test_name"), F.col("value")))
+
+
+_FLAG_COLUMNS = ("in_medication", "in_lab_result", "in_diagnostic", "has_type1", "has_type2",
+                 "t1_code", "t2_code", "related_code", "unrelated_code", "normal_glucose", "abnormal_glucose")
+_DATE_COLUMNS = ("first_type1_date", "first_type2_date")
+
+
+def _rows(df: DataFrame, **cols: F.Column) -> DataFrame:
+    """``patient_id`` and every flag column; those not given are null."""
+    out = [F.col("patient_id")]
+    for c in _FLAG_COLUMNS:
+        out.append(cols.get(c, F.lit(None).cast("boolean")).alias(c))
+    for c in _DATE_COLUMNS:
+        out.append(cols.get(c, F.lit(None).cast("date")).alias(c))
+    return df.where(F.col("patient_id").isNotNull()).select(*out)
+
+
+def patient_flags(medication: DataFrame | None = None, lab_result: DataFrame | None = None,
+                  diagnostic: DataFrame | None = None, type1_codes=codes.T1DM_CODES, type2_codes=codes.T2DM_CODES,
+                  related=codes.DM_RELATED_CODES, type1_drugs=codes.T1DM_DRUGS,
+                  type2_drugs=codes.T2DM_DRUGS) -> DataFrame:
+    """One row per patient id in the given tables with every phenotype flag and first drug dates.
+
+    Flags: where the id appears; whether it has a type-1 / type-2 drug row;
+    a type-1, type-2, diabetes-related or unrelated code (a null code is
+    unrelated); a normal or an abnormal glucose row.  Flags of absent
+    tables are false.
+    """
+    parts = []
+    if medication is not None:
+        m = drug_class_flags(medication, type1_drugs, type2_drugs)
+        parts.append(_rows(m, in_medication=F.lit(True), has_type1=F.col("t1"), has_type2=F.col("t2"),
+                           first_type1_date=F.when(F.col("t1"), F.col("date")),
+                           first_type2_date=F.when(F.col("t2"), F.col("date"))))
+    if lab_result is not None:
+        name, value = F.col("test_name"), F.col("value")
+        parts.append(_rows(lab_result, in_lab_result=F.lit(True),
+                           normal_glucose=is_normal_glucose(name, value),
+                           abnormal_glucose=is_abnormal_glucose(name, value)))
+    if diagnostic is not None:
+        code = F.col("code")
+        rel = codes.in_code_set(code, related)
+        parts.append(_rows(diagnostic, in_diagnostic=F.lit(True), t1_code=codes.in_code_set(code, type1_codes),
+                           t2_code=codes.in_code_set(code, type2_codes), related_code=rel, unrelated_code=~rel))
+    if not parts:
+        raise ValueError("patient_flags needs at least one table")
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("patient_id").agg(
+        *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in _FLAG_COLUMNS],
+        *[F.min(c).alias(c) for c in _DATE_COLUMNS])
+
+
+def case_path() -> F.Column:
+    """``'A'``, ``'B'`` or ``'C'`` for a type-2 code with a qualifying drug history, else null.
+
+    A: no type-1 drug; B: a type-1 drug and no type-2 drug; C: both, with the
+    first type-2 drug strictly before the first type-1 drug.
+    """
+    path = (F.when(~F.col("has_type1"), F.lit("A"))
+            .when(~F.col("has_type2"), F.lit("B"))
+            .when(F.col("first_type2_date") < F.col("first_type1_date"), F.lit("C")))
+    return F.when(F.col("t2_code"), path)
+
+
+def is_control() -> F.Column:
+    """A normal glucose row and a diagnosis row outside the diabetes-related codes."""
+    return F.col("normal_glucose") & F.col("unrelated_code")
+
+
+def first_drug_dates(medication: DataFrame, type1=codes.T1DM_DRUGS, type2=codes.T2DM_DRUGS) -> DataFrame:
+    """Per patient with a drug of either class: whether it has each class and its first non-null date."""
+    flags = patient_flags(medication=medication, type1_drugs=type1, type2_drugs=type2)
+    return (flags.where(F.col("has_type1") | F.col("has_type2"))
+            .select("patient_id", "has_type1", "has_type2", "first_type1_date", "first_type2_date"))
+
+
+def diabetes_cases(medication: DataFrame, diagnostic: DataFrame, type2_codes=codes.T2DM_CODES,
+                   type1_drugs=codes.T1DM_DRUGS, type2_drugs=codes.T2DM_DRUGS) -> DataFrame:
+    """``(patient_id, path)`` for patients with a type-2 code who qualify by path A, B or C."""
+    flags = patient_flags(medication=medication, diagnostic=diagnostic, type2_codes=type2_codes,
+                          type1_drugs=type1_drugs, type2_drugs=type2_drugs)
+    return flags.select("patient_id", case_path().alias("path")).where(F.col("path").isNotNull())
 
 
 def diabetes_controls(lab_result: DataFrame, diagnostic: DataFrame, related=codes.DM_RELATED_CODES) -> DataFrame:
     """Patients with a normal glucose row and a diagnosis row outside the diabetes-related codes."""
-    normal = normal_glucose(lab_result).select("patient_id")
-    unrelated = diagnostic.where(~F.coalesce(F.col("code").isin(codes.distinct(related)), F.lit(False)))
-    return (unrelated.select("patient_id").distinct()
-            .join(normal, "patient_id", "left_semi"))
+    flags = patient_flags(lab_result=lab_result, diagnostic=diagnostic, related=related)
+    return flags.where(is_control()).select("patient_id")
 
 
 def known_patients(medication: DataFrame, lab_result: DataFrame, diagnostic: DataFrame) -> DataFrame:
     """Every patient id in the three tables with where it appears."""
-    def src(df, name):
-        return df.select("patient_id", F.lit(name).alias("src"))
-    stacked = src(medication, "m").unionByName(src(lab_result, "l")).unionByName(src(diagnostic, "d"))
-    return (stacked.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
-            .agg(F.bool_or(F.col("src") == "m").alias("in_medication"),
-                 F.bool_or(F.col("src") == "l").alias("in_lab_result"),
-                 F.bool_or(F.col("src") == "d").alias("in_diagnostic")))
+    return patient_flags(medication, lab_result, diagnostic).select(
+        "patient_id", "in_medication", "in_lab_result", "in_diagnostic")
 
 
-def phenotype(medication: DataFrame, lab_result: DataFrame, diagnostic: DataFrame) -> DataFrame:
-    """Default labels: 1 per case, 0 per control (a patient may have both), 3 for every other patient."""
-    cases = diabetes_cases(medication, diagnostic).select("patient_id", F.lit(1).alias("label"))
-    controls = diabetes_controls(lab_result, diagnostic).select("patient_id", F.lit(0).alias("label"))
-    labelled = cases.unionByName(controls)
-    others = (known_patients(medication, lab_result, diagnostic).select("patient_id")
-              .join(labelled, "patient_id", "left_anti").select("patient_id", F.lit(3).alias("label")))
-    return labelled.unionByName(others)
+def default_labels(flags: DataFrame) -> DataFrame:
+    """``(patient_id, label)``: 1 per case, 0 per control (a patient may have both), else 3."""
+    both = F.array_compact(F.array(F.when(case_path().isNotNull(), F.lit(1)), F.when(is_control(), F.lit(0))))
+    labels = F.when(F.size(both) == 0, F.array(F.lit(3))).otherwise(both)
+    return flags.select("patient_id", F.explode(labels).alias("label"))
 
 
-def phenotype_strict(medication: DataFrame, lab_result: DataFrame, diagnostic: DataFrame,
-                     type1_codes=codes.T1DM_CODES, related=codes.DM_RELATED_CODES) -> DataFrame:
+def strict_labels(flags: DataFrame) -> DataFrame:
     """One label per patient: type-1 codes bar a case; abnormal glucose or related codes bar a control."""
-    per_patient_dx = diagnostic.groupBy("patient_id").agg(
-        F.bool_or(F.coalesce(F.col("code").isin(codes.distinct(type1_codes)), F.lit(False))).alias("t1_code"),
-        F.bool_or(F.coalesce(F.col("code").isin(codes.distinct(related)), F.lit(False))).alias("related"))
-    abnormal = (lab_result.where(is_abnormal_glucose(F.col("test_name"), F.col("value")))
-                .select("patient_id").distinct().withColumn("abnormal", F.lit(True)))
-    cases = diabetes_cases(medication, diagnostic).select("patient_id", F.lit(True).alias("case"))
-    controls = diabetes_controls(lab_result, diagnostic).select("patient_id", F.lit(True).alias("control"))
-    people = known_patients(medication, lab_result, diagnostic).select("patient_id")
-    joined = (people.join(cases, "patient_id", "left").join(controls, "patient_id", "left")
-              .join(per_patient_dx, "patient_id", "left").join(abnormal, "patient_id", "left"))
-    label = (F.when(_yes("case") & _no("t1_code"), F.lit(1))
-             .when(_yes("control") & _no("abnormal") & _no("related"), F.lit(0))
+    label = (F.when(case_path().isNotNull() & ~F.col("t1_code"), F.lit(1))
+             .when(is_control() & ~F.col("abnormal_glucose") & ~F.col("related_code"), F.lit(0))
              .otherwise(F.lit(3)))
-    return joined.select("patient_id", label.alias("label"))
+    return flags.select("patient_id", label.alias("label"))
 
 
-def _yes(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(False))
+def phenotype(medication: DataFrame, lab_result: DataFrame, diagnostic: DataFrame) -> DataFrame:
+    """Default labels: 1 per case, 0 per control (a patient may have both), 3 for every other patient."""
+    return default_labels(patient_flags(medication, lab_result, diagnostic))
 
 
-def _no(c: str) -> F.Column:
-    return ~_yes(c)
+def phenotype_strict(medication: DataFrame, lab_result: DataFrame, diagnostic: DataFrame) -> DataFrame:
+    """Exactly one label per known patient."""
+    return strict_labels(patient_flags(medication, lab_result, diagnostic))
 
 
 def label_counts(labels_by_mode: dict[str, DataFrame], labels=(0, 1, 3)) -> DataFrame:

@@ -58,8 +58,8 @@ def phenotype_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def diabetes_label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Patients per label in the default and strict modes."""
-    tables = _tables(spark, root)
-    return PH.label_counts({"default": PH.phenotype(*tables), "strict": PH.phenotype_strict(*tables)})
+    flags = PH.patient_flags(*_tables(spark, root))
+    return PH.label_counts({"default": PH.default_labels(flags), "strict": PH.strict_labels(flags)})
 
 
 _T1_CODES = "'250.01','250.03','250.11','250.13','250.21','250.23','250.31','250.33','250.41','250.43'," \

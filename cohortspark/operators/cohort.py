@@ -139,12 +139,14 @@ def build_cohort(onset: DataFrame, last: DataFrame, patients: DataFrame | None =
         "subject_id", "angus", "maxDate", "gender", "dob", "age_group")
 
 
-def anchor_days(cohort: DataFrame, lead_days: int = 1) -> DataFrame:
+def anchor_day(lead_days: int = 1) -> F.Column:
     """The day vital windows count back from: ``maxDate`` minus ``lead_days`` for cases, else ``maxDate``."""
-    return cohort.select(
-        "subject_id", "angus", "maxDate",
-        F.when(F.col("angus") == 1, F.date_sub("maxDate", lead_days)).otherwise(F.col("maxDate")).alias("lastDay"),
-    )
+    return F.when(F.col("angus") == 1, F.date_sub("maxDate", lead_days)).otherwise(F.col("maxDate"))
+
+
+def anchor_days(cohort: DataFrame, lead_days: int = 1) -> DataFrame:
+    """``(subject_id, angus, maxDate, lastDay)`` per cohort patient."""
+    return cohort.select("subject_id", "angus", "maxDate", anchor_day(lead_days).alias("lastDay"))
 
 
 def onset_follow_up(onset: DataFrame, last: DataFrame) -> DataFrame:

@@ -172,19 +172,18 @@ def feature_matrix(chartevents: DataFrame, cohort: DataFrame, windows=FEATURE_WI
     Statistics are computed in long form and widened once by a pivot over
     the fixed list of feature names, so the width never depends on the data.
     """
-    from .cohort import anchor_days
+    from .cohort import anchor_day
 
     items = items or codes.VITAL_ITEMS
     vitals = sorted(items)
-    anchors = anchor_days(cohort, lead_days)
-    long = window_stats(chartevents, anchors, windows, items)
+    anchored = cohort.withColumn("lastDay", anchor_day(lead_days))
+    long = window_stats(chartevents, anchored.select("subject_id", "lastDay"), windows, items)
     names = feature_names(windows, FEATURE_STATS, vitals)
     cells = F.array(*[F.struct(F.concat(F.col("window"), F.lit(f"_valuenum_{s}_"), F.col("vital")).alias("name"),
                                F.col(s).cast("double").alias("x")) for s in FEATURE_STATS])
     wide = (long.select("subject_id", F.inline(cells))
             .groupBy("subject_id").pivot("name", names).agg(F.first("x")))
-    out = anchors.join(wide, "subject_id", "left").join(
-        cohort.drop("angus", "maxDate"), "subject_id", "left")
+    out = anchored.join(wide, "subject_id", "left")
     base = [c for c in cohort.columns] + ["lastDay"]
     return out.select(*base, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])
 

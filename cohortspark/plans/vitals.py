@@ -9,7 +9,7 @@ from ..operators import cohort as C
 from ..operators import vitals as V
 from ..session import new_work_dir
 from ..sources.tables import Tables
-from .cohort import ANCHOR_DAYS_SQL, cohort_table
+from .cohort import ANCHOR_DAYS_SQL, SEPSIS_COHORT_SQL, cohort_table
 
 
 def _anchors(spark: SparkSession, root: str) -> DataFrame:
@@ -124,3 +124,22 @@ SELECT c.*, CASE WHEN c.charttime IS NULL THEN 'no_charttime' WHEN c.error = 1 T
 FROM chartevents c
 WHERE c.charttime IS NULL OR c.error = 1 OR c.itemid NOT IN (SELECT itemid FROM d_items)
 """
+
+
+def _feature_cell(name: str) -> str:
+    window, _, stat, vital = name.split("_", 3)
+    return (f"coalesce(max(CASE WHEN w.window = '{window}' AND w.vital = '{vital}' "
+            f"THEN CAST(w.{stat} AS DOUBLE) END), 0.0) AS \"{name}\"")
+
+
+VITAL_FEATURE_MATRIX_SQL = f"""
+WITH a AS (
+  SELECT c.*, CASE WHEN angus = 1 THEN CAST(maxDate - INTERVAL 1 DAY AS DATE) ELSE maxDate END AS lastDay
+  FROM ({SEPSIS_COHORT_SQL}) c),
+w AS ({" UNION ALL ".join(f"SELECT '{win}' AS window, * FROM ({WINDOW_VITALS_SQL[win]}) s{i}"
+                          for i, win in enumerate(V.FEATURE_WINDOWS))})
+SELECT a.subject_id, a.angus, a.maxDate, a.gender, a.dob, a.age_group, a.lastDay,
+  {", ".join(_feature_cell(n) for n in V.feature_names())}
+FROM a LEFT JOIN w ON w.subject_id = a.subject_id
+GROUP BY a.subject_id, a.angus, a.maxDate, a.gender, a.dob, a.age_group, a.lastDay
+"""

@@ -31,6 +31,7 @@ CASES = [
     (vitals.history_vitals, vitals.WINDOW_VITALS_SQL["history"]),
     (vitals.history_vitals_cutoff, vitals.WINDOW_VITALS_SQL["history_cutoff"]),
     (vitals.cohort_vital_profile, vitals.COHORT_VITAL_PROFILE_SQL),
+    (vitals.vital_feature_matrix, vitals.VITAL_FEATURE_MATRIX_SQL),
     (notes.eligible_notes, notes.ELIGIBLE_NOTES_SQL),
     (notes.eligible_notes_before_index, notes.ELIGIBLE_NOTES_BEFORE_INDEX_SQL),
     (notes.patient_note_documents, notes.PATIENT_NOTE_DOCUMENTS_SQL),

@@ -171,19 +171,29 @@ def risk_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, root: str, iterations=(1, 2, 3, 4, 6, 8, 12, 16)) -> DataFrame:
-    """Log loss and accuracy of the logistic model by Newton iteration on the train and test splits."""
-    train, test = _split(spark, root)
-    rows = None
-    for it in iterations:
-        model = ML.logistic_newton(FEATURES).fit(ML.with_label(train), iterations=it)
-        for name, part in (("train", train), ("validation", test)):
-            pred = ML.predict(model, part)
-            acc = M.accuracy(pred).select(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
-            loss = M.log_loss(pred).select(F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value"))
-            part_rows = acc.unionByName(loss).select(F.lit(it).alias("iteration"), F.lit(name).alias("split"),
-                                                     "metric", "value")
-            rows = part_rows if rows is None else rows.unionByName(part_rows)
-    return rows
+    """Log loss and accuracy of the logistic model by Newton iteration on the train and test splits.
+
+    One fit records the model after every iteration; every recorded model
+    then scores both splits in a single pass and one aggregation.
+    """
+    data = materialize(spark, V.feature_matrix(Tables(spark, root).chartevents, CP.cohort_table(spark, root))
+                       .withColumn("split", ML.split_column("subject_id", TEST_FRACTION, SEED)), "curve_input")
+    train = data.where(F.col("split") == "train")
+    wanted = set(iterations)
+    models = {}
+    ML.logistic_newton(FEATURES).fit(ML.with_label(train), iterations=max(iterations),
+                                     on_iteration=lambda m: models.__setitem__(m.iterations, m)
+                                     if m.iterations in wanted else None)
+    scores = F.array(*[F.struct(F.lit(it).alias("iteration"), m.probability().alias("y_prob"))
+                       for it, m in sorted(models.items())])
+    pred = data.select(F.when(F.col("split") == "train", "train").otherwise("validation").alias("split"),
+                       F.col("angus").cast("int").alias("y_test"), F.inline(scores))
+    pred = pred.withColumn("y_pred", (F.col("y_prob") > 0.5).cast("int"))
+    keys = ["iteration", "split"]
+    wide = M.accuracy(pred, keys).join(M.log_loss(pred, keys), keys)
+    metrics = F.array(F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
+                      F.struct(F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value")))
+    return wide.select("iteration", "split", F.inline(metrics))
 
 
 def clinical_batch_run(spark: SparkSession, root: str) -> DataFrame:

@@ -179,13 +179,12 @@ def learning_curve(spark: SparkSession, root: str, iterations=(1, 2, 3, 4, 6, 8,
     data = materialize(spark, V.feature_matrix(Tables(spark, root).chartevents, CP.cohort_table(spark, root))
                        .withColumn("split", ML.split_column("subject_id", TEST_FRACTION, SEED)), "curve_input")
     train = data.where(F.col("split") == "train")
-    wanted = set(iterations)
-    models = {}
-    ML.logistic_newton(FEATURES).fit(ML.with_label(train), iterations=max(iterations),
-                                     on_iteration=lambda m: models.__setitem__(m.iterations, m)
-                                     if m.iterations in wanted else None)
+    path = []
+    ML.logistic_newton(FEATURES).fit(ML.with_label(train), iterations=max(iterations), on_iteration=path.append)
+    # A fit that converged early is also the fit for every larger iteration cap.
+    models = {it: path[min(it, len(path)) - 1] for it in sorted(set(iterations))}
     scores = F.array(*[F.struct(F.lit(it).alias("iteration"), m.probability().alias("y_prob"))
-                       for it, m in sorted(models.items())])
+                       for it, m in models.items()])
     pred = data.select(F.when(F.col("split") == "train", "train").otherwise("validation").alias("split"),
                        F.col("angus").cast("int").alias("y_test"), F.inline(scores))
     pred = pred.withColumn("y_pred", (F.col("y_prob") > 0.5).cast("int"))

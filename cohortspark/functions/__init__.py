@@ -1,0 +1 @@
+"""Code sets, lookups and column expressions shared by the operators."""

@@ -1,0 +1 @@
+"""End-to-end jobs ``(spark, root) -> DataFrame`` over a folder of Parquet tables."""

@@ -190,9 +190,10 @@ def feature_matrix(chartevents: DataFrame, cohort: DataFrame, windows=FEATURE_WI
 
 def vital_profile(chartevents: DataFrame, anchors: DataFrame, lo: int = 0, hi: int = 31, items=None) -> DataFrame:
     """Cases versus others: distinct patients, rows and mean value per vital for offsets ``lo..hi``."""
-    tagged = anchored_histogram(value_histogram(chartevents, items), anchors.select("subject_id", "lastDay"))
+    hist = value_histogram(chartevents, items)
+    tagged = hist.join(anchors.select("subject_id", "lastDay", "angus"), "subject_id").withColumn(
+        "offset", offset_days())
     kept = tagged.where(F.col("offset").between(lo, hi) & F.col("value").isNotNull())
-    kept = kept.join(anchors.select("subject_id", "angus"), "subject_id")
     return (kept.groupBy("angus", "vital")
             .agg(F.count_distinct("subject_id").alias("patients"), F.sum("rows").cast("bigint").alias("rows"),
                  (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean_value")))

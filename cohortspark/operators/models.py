@@ -10,6 +10,7 @@ relevant, which the metric operators group by.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -141,19 +142,36 @@ def fit_and_predict(make: Callable[[int], object], train: DataFrame, test: DataF
     return predict(model, test, key, label)
 
 
+def in_parallel(tasks: Sequence[Callable[[], DataFrame]], max_workers: int = 4) -> list[DataFrame]:
+    """Run independent fits from several driver threads; Spark schedules their jobs side by side.
+
+    Small fits are bound by job latency rather than by data, so running
+    them together keeps the executors busy.  Results keep the task order.
+    """
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def compare_models(train: DataFrame, test: DataFrame, makers: dict[str, Callable[[int], Pipeline]],
-                   key: str = "subject_id", label: str = "angus") -> DataFrame:
+                   key: str = "subject_id", label: str = "angus", max_workers: int = 4) -> DataFrame:
     """Test predictions of several named models fitted on one split, with a ``model`` column."""
-    out = None
-    for name, make in makers.items():
-        part = fit_and_predict(make, train, test, key, label).withColumn("model", F.lit(name))
-        out = part if out is None else out.unionByName(part)
-    return out
+    def task(name, make):
+        return lambda: fit_and_predict(make, train, test, key, label).withColumn("model", F.lit(name))
+    return _union(in_parallel([task(n, m) for n, m in makers.items()], max_workers))
 
 
 def fit_per_cluster(df: DataFrame, make: Callable[[int], Pipeline], clusters: Sequence[int],
                     key: str = "subject_id", label: str = "angus", test_fraction: float = 0.2,
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, max_workers: int = 4) -> DataFrame:
     """Split, fit and score inside each cluster, then pool the predictions (with ``cluster``).
 
     There is one fit per cluster; the cluster ids are model-sized (``k``).
@@ -161,13 +179,13 @@ def fit_per_cluster(df: DataFrame, make: Callable[[int], Pipeline], clusters: Se
     """
     train, test = split(df, key, test_fraction, seed)
     overall = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    out = None
-    for c in clusters:
+
+    def task(c):
         tr = train.where(F.col("cluster") == c)
         te = test.where(F.col("cluster") == c)
-        part = fit_and_predict(make, tr, te, key, label, fallback_rate=overall).withColumn("cluster", F.lit(c))
-        out = part if out is None else out.unionByName(part)
-    return out
+        return lambda: fit_and_predict(make, tr, te, key, label, fallback_rate=overall).withColumn(
+            "cluster", F.lit(c))
+    return _union(in_parallel([task(c) for c in clusters], max_workers))
 
 
 def linear_network(weights: np.ndarray, bias: np.ndarray) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:

@@ -146,14 +146,17 @@ def run_experiments(spark: SparkSession, root: str) -> DataFrame:
                        .join(clusters, "subject_id"), "design_table")
     train, test = ML.split(data, "subject_id", TEST_FRACTION, SEED)
     store = new_work_dir(spark, "experiments")
-    plain = ML.compare_models(train, test, _makers(FEATURES))
-    result_store.save(plain.withColumn("experiment", F.lit("vitals")), store, ["experiment", "model"])
-    soft = ML.compare_models(train, test, _makers(FEATURES + topic_cols))
-    result_store.save(soft.withColumn("experiment", F.lit("vitals_topics")), store, ["experiment", "model"])
-    for name, make in _makers(FEATURES).items():
-        hard = ML.fit_per_cluster(data, make, range(km.summary.k), test_fraction=TEST_FRACTION, seed=SEED)
-        result_store.save(hard.drop("cluster").withColumn("experiment", F.lit("vitals_per_cluster"))
-                          .withColumn("model", F.lit(name)), store, ["experiment", "model"])
+
+    def per_cluster(name, make):
+        return lambda: (ML.fit_per_cluster(data, make, range(km.summary.k), test_fraction=TEST_FRACTION, seed=SEED)
+                        .drop("cluster").withColumn("model", F.lit(name)))
+    designs = [("vitals", lambda: ML.compare_models(train, test, _makers(FEATURES))),
+               ("vitals_topics", lambda: ML.compare_models(train, test, _makers(FEATURES + topic_cols)))]
+    designs += [("vitals_per_cluster", per_cluster(n, m)) for n, m in _makers(FEATURES).items()]
+    # The designs are fitted side by side; each one fans out over its models or clusters.
+    results = ML.in_parallel([fit for _, fit in designs], max_workers=len(designs))
+    for (experiment, _), pred in zip(designs, results):
+        result_store.save(pred.withColumn("experiment", F.lit(experiment)), store, ["experiment", "model"])
     return result_store.load(spark, store)
 
 

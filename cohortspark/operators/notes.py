@@ -80,14 +80,27 @@ def vocabulary(tokens: DataFrame, size: int = 10000) -> DataFrame:
     return top.select((F.row_number().over(rank) - 1).cast("int").alias("index"), "term", "n")
 
 
+MAX_BROADCAST_TERMS = 200_000
+
+
+def small_side(df: DataFrame, rows: int | None = None, limit: int = MAX_BROADCAST_TERMS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged (a shuffle join).
+
+    ``rows`` may be given when it is already known; otherwise the rows are
+    counted (vocabulary-sized tables are small and usually read from files).
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df
+
+
 def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """Raw count per patient and vocabulary term.
 
-    The vocabulary has at most its configured size, so it is broadcast and
-    out-of-vocabulary tokens are dropped before the shuffle.
+    A vocabulary of model size is broadcast, so out-of-vocabulary tokens
+    are dropped before the shuffle; a larger one is joined by shuffle.
     """
     terms = tokens.select("subject_id", F.explode("tokens").alias("term"))
-    kept = terms.join(F.broadcast(vocab.select("term")), "term")
+    kept = terms.join(small_side(vocab.select("term")), "term")
     return kept.groupBy("subject_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 

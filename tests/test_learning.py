@@ -104,3 +104,21 @@ def test_logistic_coefficients_solve_the_stated_objective(spark, data_dir):
     gradient = x.T @ (p - y) + reg
     # At the unique minimiser the gradient of the penalised loss vanishes.
     assert np.max(np.abs(gradient)) < 1e-6 * max(1.0, len(fm))
+
+
+def test_topic_jobs_invariants(spark, data_dir):
+    from cohortspark.plans import notes as NP
+    root = f"{data_dir}/sf0.01"
+    run = NP.TopicRun(spark, root)
+    mixtures = run.features().drop("mixture")
+    sums = mixtures.select("subject_id", sum(F.col(f"topic_{i}") for i in range(1, 21)).alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-6 for r in sums)
+    assert len({r.subject_id for r in sums}) == len(sums) == run.counts.count()
+    terms = NP.TP.topic_terms(run.model, run.vocab, 100)
+    per_topic = {r.topic: r["count"] for r in terms.groupBy("topic").count().collect()}
+    vocab_size = run.vocab.count()
+    assert per_topic == {t: min(100, vocab_size) for t in range(20)}
+    assert terms.join(run.vocab, "term", "left_anti").count() == 0
+    clusters = NP.topic_clusters(spark, root).collect()
+    assert {r.cluster for r in clusters} <= {0, 1, 2, 3}
+    assert len({r.subject_id for r in clusters}) == len(clusters) == len(sums)

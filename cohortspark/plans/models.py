@@ -35,9 +35,13 @@ def _makers(features):
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    """Train or test per feature-matrix patient, about 20% test, from the seed and the key only."""
-    fm = V.feature_matrix(Tables(spark, root).chartevents, CP.cohort_table(spark, root))
-    return fm.select("subject_id", ML.split_column("subject_id", TEST_FRACTION, SEED).alias("split"))
+    """Train or test per feature-matrix patient, about 20% test, from the seed and the key only.
+
+    The feature matrix has exactly one row per cohort patient, so the split
+    is taken over the cohort without computing any feature.
+    """
+    cohort = CP.cohort_table(spark, root)
+    return cohort.select("subject_id", ML.split_column("subject_id", TEST_FRACTION, SEED).alias("split"))
 
 
 def _fit_logistic_all(spark: SparkSession, root: str):

@@ -122,3 +122,11 @@ def test_topic_jobs_invariants(spark, data_dir):
     clusters = NP.topic_clusters(spark, root).collect()
     assert {r.cluster for r in clusters} <= {0, 1, 2, 3}
     assert len({r.subject_id for r in clusters}) == len(clusters) == len(sums)
+
+
+def test_holdout_covers_feature_matrix_patients(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    split = {r.subject_id: r.split for r in MP.holdout_split(spark, root).collect()}
+    features = [r.subject_id for r in MP._features(spark, root).select("subject_id").collect()]
+    assert sorted(split) == sorted(features)
+    assert set(split.values()) <= {"train", "test"}

@@ -6,14 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import cohort as C
 from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import topics as TP
 from ..operators import vitals as V
 from ..session import materialize, new_work_dir
 from ..sources import model_store, result_store
-from ..sources.tables import Tables
-from ..sources.text_files import write_csv
+from ..sources.tables import SCHEMAS, Tables
+from ..sources.text_files import read_csv, write_csv
 from . import cohort as CP
 from .notes import CLUSTERS, SEED, TopicRun
 
@@ -21,9 +22,10 @@ TEST_FRACTION = 0.2
 FEATURES = V.feature_names()
 
 
-def _features(spark: SparkSession, root: str) -> DataFrame:
+def _features(spark: SparkSession, root: str, cohort: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return materialize(spark, V.feature_matrix(t.chartevents, CP.cohort_table(spark, root)), "features")
+    cohort = cohort if cohort is not None else CP.cohort_table(spark, root)
+    return materialize(spark, V.feature_matrix(t.chartevents, cohort), "features")
 
 
 def _makers(features):
@@ -115,38 +117,44 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return ML.compare_models(train, test, _makers(FEATURES))
 
 
-def _with_topics(spark: SparkSession, root: str):
-    run = TopicRun(spark, root)
+def _with_topics(spark: SparkSession, root: str, cohort: DataFrame | None = None):
+    run = TopicRun(spark, root, cohort=cohort)
     topics = materialize(spark, run.features(), "topic_features")
     return topics, [f"topic_{i + 1}" for i in range(run.k)]
 
 
 def design_with_topics(spark: SparkSession, root: str) -> DataFrame:
     """Vital features joined with each patient's 20 topic weights (patients with notes only)."""
-    topics, cols = _with_topics(spark, root)
-    return _features(spark, root).join(topics.drop("mixture"), "subject_id")
+    cohort = materialize(spark, CP.cohort_table(spark, root), "cohort")
+    topics, cols = _with_topics(spark, root, cohort)
+    return _features(spark, root, cohort).join(topics.drop("mixture"), "subject_id")
 
 
-def _clustered(spark: SparkSession, root: str):
-    topics, _ = _with_topics(spark, root)
+def _clustered(spark: SparkSession, root: str, cohort: DataFrame | None = None):
+    topics, _ = _with_topics(spark, root, cohort)
     km = TP.fit_clusters(topics, CLUSTERS, SEED)
     return TP.assign_clusters(km, topics), km.summary.k
 
 
 def per_cluster_risk_models(spark: SparkSession, root: str) -> DataFrame:
     """Logistic risk models split, fitted and scored inside each topic cluster, pooled."""
-    clusters, k = _clustered(spark, root)
-    data = materialize(spark, _features(spark, root).join(clusters, "subject_id"), "clustered_features")
+    cohort = materialize(spark, CP.cohort_table(spark, root), "cohort")
+    clusters, k = _clustered(spark, root, cohort)
+    data = materialize(spark, _features(spark, root, cohort).join(clusters, "subject_id"), "clustered_features")
     return ML.fit_per_cluster(data, _makers(FEATURES)["logistic"], range(k), test_fraction=TEST_FRACTION,
                               seed=SEED)
 
 
 def run_experiments(spark: SparkSession, root: str) -> DataFrame:
-    """All designs crossed with all models; predictions saved in a store partitioned by both."""
-    topics, topic_cols = _with_topics(spark, root)
+    """All designs crossed with all models; predictions saved in a store partitioned by both.
+
+    The cohort is built once and shared by the topic model and the features.
+    """
+    cohort = materialize(spark, CP.cohort_table(spark, root), "cohort")
+    topics, topic_cols = _with_topics(spark, root, cohort)
     km = TP.fit_clusters(topics, CLUSTERS, SEED)
     clusters = TP.assign_clusters(km, topics)
-    data = materialize(spark, _features(spark, root).join(topics.drop("mixture"), "subject_id")
+    data = materialize(spark, _features(spark, root, cohort).join(topics.drop("mixture"), "subject_id")
                        .join(clusters, "subject_id"), "design_table")
     train, test = ML.split(data, "subject_id", TEST_FRACTION, SEED)
     store = new_work_dir(spark, "experiments")
@@ -205,21 +213,24 @@ def learning_curve(spark: SparkSession, root: str, iterations=(1, 2, 3, 4, 6, 8,
 def clinical_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """The main batch job: onset, last activity, vital extract and note topics, each written as files.
 
-    Returns one row per output with its path and the number of rows written.
+    The topic step builds its cohort from the onset and last-activity files
+    just written, so those tables are computed once.  Returns one row per
+    output with its path and the number of rows read back from it.
     """
     t = Tables(spark, root)
     out = new_work_dir(spark, "batch_run")
     steps = {
-        "onset": CP.onset_table(spark, root),
-        "last_activity": CP.last_activity_table(spark, root),
-        "vital_events": V.filter_items(t.chartevents),
+        "onset": (CP.onset_table(spark, root), CP.ONSET_SCHEMA),
+        "last_activity": (CP.last_activity_table(spark, root), CP.LAST_SCHEMA),
+        "vital_events": (V.filter_items(t.chartevents), SCHEMAS["chartevents"]),
     }
-    written = []
-    for name, df in steps.items():
+    back = {}
+    for name, (df, schema) in steps.items():
         write_csv(df, f"{out}/{name}", header=False, single_file=name != "vital_events")
-        written.append((name, f"{out}/{name}"))
-    topics = TopicRun(spark, root).features().drop("mixture")
+        back[name] = read_csv(spark, f"{out}/{name}", schema, header=False)
+    cohort = C.build_cohort(back["onset"], back["last_activity"], t.patients)
+    topics = TopicRun(spark, root, cohort=cohort).features().drop("mixture")
     write_csv(topics, f"{out}/topics", header=True, single_file=True)
-    written.append(("topics", f"{out}/topics"))
-    counts = [(name, path, spark.read.text(path).count() - (1 if name == "topics" else 0)) for name, path in written]
-    return spark.createDataFrame(counts, "step string, path string, rows bigint")
+    back["topics"] = read_csv(spark, f"{out}/topics", header=True)
+    rows = [(name, f"{out}/{name}", df.count()) for name, df in back.items()]
+    return spark.createDataFrame(rows, "step string, path string, rows bigint")

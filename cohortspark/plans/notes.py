@@ -19,12 +19,13 @@ CLUSTERS = 4
 SEED = 42
 
 
-def _eligible(spark: SparkSession, root: str, inclusive: bool = True) -> DataFrame:
-    return N.eligible_notes(Tables(spark, root).noteevents, cohort_table(spark, root), inclusive)
+def _eligible(spark: SparkSession, root: str, inclusive: bool = True, cohort: DataFrame | None = None) -> DataFrame:
+    cohort = cohort if cohort is not None else cohort_table(spark, root)
+    return N.eligible_notes(Tables(spark, root).noteevents, cohort, inclusive)
 
 
-def _note_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return N.note_tokens(_eligible(spark, root))
+def _note_tokens(spark: SparkSession, root: str, cohort: DataFrame | None = None) -> DataFrame:
+    return N.note_tokens(_eligible(spark, root, cohort=cohort))
 
 
 def eligible_notes(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +70,9 @@ class TopicRun:
     """A fitted topic model with the tables it was fitted on, shared by the topic jobs."""
 
     def __init__(self, spark: SparkSession, root: str, k: int = TOPICS, max_iter: int = TOPIC_ITERATIONS,
-                 seed: int = SEED, vocab_size: int = VOCABULARY_SIZE):
-        tokens = materialize(spark, _note_tokens(spark, root).select("subject_id", "tokens"), "note_tokens")
+                 seed: int = SEED, vocab_size: int = VOCABULARY_SIZE, cohort: DataFrame | None = None):
+        """Fit on the notes below ``root``; ``cohort`` may pass a cohort table already built."""
+        tokens = materialize(spark, _note_tokens(spark, root, cohort).select("subject_id", "tokens"), "note_tokens")
         vocab_dir = new_work_dir(spark, "vocabulary")
         N.vocabulary(tokens, vocab_size).write.mode("overwrite").parquet(vocab_dir)
         self.vocab = spark.read.parquet(vocab_dir)

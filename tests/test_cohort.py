@@ -23,6 +23,7 @@ def _dx(sid, hadm, code):
 
 @pytest.fixture(scope="module")
 def onset_inputs(spark):
+    # Made-up admissions, stays and codes; no real patient is described.
     stays = [_stay(1, 10, "2101-01-05"), _stay(1, 10, "2101-01-09"), _stay(2, 20, "2101-02-01"),
              _stay(3, 30, "2101-03-01"), _stay(4, 40, "2101-04-01"), _stay(4, 41, "2101-05-01"),
              _stay(6, 60, "2101-06-01"), _stay(7, 70, "2101-08-01"), _stay(7, 71, "2101-07-01"),

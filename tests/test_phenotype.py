@@ -22,6 +22,7 @@ def _dx(pid, code):
 
 @pytest.fixture(scope="module")
 def records(spark):
+    # Made-up medication, lab and diagnosis records for invented patients.
     meds = [
         _med("p1", "2101-01-10", "metformin"),
         _med("p2", "2101-01-05", "lantus"),

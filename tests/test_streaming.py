@@ -16,6 +16,7 @@ def _chart(row_id, sid, itemid, when, value):
             "value": "" if value is None else str(value), "valuenum": value, "valueuom": None, "error": None}
 
 
+# Made-up charted rows for invented patients, in two arrivals.
 FIRST = [_chart(1, 1, 211, "2101-01-01 10:00:00", 80.0), _chart(2, 1, 211, "2101-01-01 11:00:00", 90.0),
          _chart(3, 2, 442, "2101-01-02 09:00:00", 120.0), _chart(4, 2, 999, "2101-03-01 09:00:00", 1.0)]
 # The second arrival resends row 2, brings a late row for day 2101-01-01 and a NaN reading.

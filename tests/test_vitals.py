@@ -17,6 +17,7 @@ ANCHOR = d("2101-02-01")
 
 @pytest.fixture(scope="module")
 def events(spark):
+    # Made-up vital-sign readings for invented patients.
     rows = []
     for i, (off, v) in enumerate(READINGS):
         day = ANCHOR.toordinal() - off

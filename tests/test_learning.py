@@ -130,3 +130,15 @@ def test_holdout_covers_feature_matrix_patients(spark, data_dir):
     features = [r.subject_id for r in MP._features(spark, root).select("subject_id").collect()]
     assert sorted(split) == sorted(features)
     assert set(split.values()) <= {"train", "test"}
+
+
+def test_experiments_score_each_test_patient_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    pred = MP.run_experiments(spark, root)
+    pairs = {(r.experiment, r.model): r["count"] for r in pred.groupBy("experiment", "model").count().collect()}
+    designs = {"vitals", "vitals_topics", "vitals_per_cluster"}
+    assert set(pairs) == {(e, m) for e in designs for m in ("logistic", "boosted_trees", "neural")}
+    assert len(set(pairs.values())) == 1
+    assert pred.groupBy("experiment", "model", "subject_id").count().where("count > 1").count() == 0
+    board = MP.risk_leaderboard(spark, root).collect()
+    assert len(board) == 9 and all(0.0 <= r.accuracy <= 1.0 for r in board)

@@ -93,14 +93,16 @@ def small_side(df: DataFrame, rows: int | None = None, limit: int = MAX_BROADCAS
     return F.broadcast(df) if n <= limit else df
 
 
-def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+def term_counts(tokens: DataFrame, vocab: DataFrame, max_terms: int | None = None) -> DataFrame:
     """Raw count per patient and vocabulary term.
 
     A vocabulary of model size is broadcast, so out-of-vocabulary tokens
     are dropped before the shuffle; a larger one is joined by shuffle.
+    ``max_terms`` is a known bound on the vocabulary's rows (the size given to
+    :func:`vocabulary`); without it the rows are counted.
     """
     terms = tokens.select("subject_id", F.explode("tokens").alias("term"))
-    kept = terms.join(small_side(vocab.select("term")), "term")
+    kept = terms.join(small_side(vocab.select("term"), max_terms), "term")
     return kept.groupBy("subject_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -57,7 +57,7 @@ def note_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def patient_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw vocabulary term counts per patient."""
     tokens = _note_tokens(spark, root)
-    return N.term_counts(tokens, N.vocabulary(tokens, VOCABULARY_SIZE))
+    return N.term_counts(tokens, N.vocabulary(tokens, VOCABULARY_SIZE), max_terms=VOCABULARY_SIZE)
 
 
 def note_volume_by_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +76,7 @@ class TopicRun:
         N.vocabulary(tokens, vocab_size).write.mode("overwrite").parquet(vocab_dir)
         self.vocab = spark.read.parquet(vocab_dir)
         counts_dir = new_work_dir(spark, "term_vectors")
-        TP.count_vectors_from_counts(N.term_counts(tokens, self.vocab), self.vocab, tokens) \
+        TP.count_vectors_from_counts(N.term_counts(tokens, self.vocab, vocab_size), self.vocab, tokens) \
             .write.mode("overwrite").parquet(counts_dir)
         self.counts = spark.read.parquet(counts_dir)
         self.model = TP.fit_topics(self.counts, k=k, max_iter=max_iter, seed=seed)

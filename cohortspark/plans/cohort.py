@@ -24,16 +24,19 @@ LAST_SCHEMA = T.StructType([T.StructField("subject_id", T.LongType()), T.StructF
 
 
 def onset_table(spark: SparkSession, root: str) -> DataFrame:
+    """``(subject_id, onset_date)`` of the Angus cases, as a lazy table (nothing written)."""
     t = Tables(spark, root)
     return C.sepsis_onset(t.diagnoses_icd, t.procedures_icd, t.icustays)
 
 
 def last_activity_table(spark: SparkSession, root: str) -> DataFrame:
+    """``(subject_id, last_date)`` of every active patient, as a lazy table (nothing written)."""
     t = Tables(spark, root)
     return C.last_activity(t.chartevents, t.labevents, t.noteevents)
 
 
 def cohort_table(spark: SparkSession, root: str) -> DataFrame:
+    """The study cohort (label, index date, demographics), as a lazy table (nothing written)."""
     t = Tables(spark, root)
     return C.build_cohort(onset_table(spark, root), last_activity_table(spark, root), t.patients)
 
@@ -73,19 +76,23 @@ def sepsis_cohort(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _criterion(criterion: str):
+_CRITERION_WORDS = {"infection": "infection", "explicit": "explicit severe-sepsis",
+                    "organ": "acute organ dysfunction", "ventilation": "mechanical ventilation"}
+
+
+def _criterion(criterion: str, name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         t = Tables(spark, root)
         return C.criterion_admissions(t.diagnoses_icd, t.procedures_icd, t.icustays, criterion)
-    job.__name__ = f"{criterion}_admissions"
-    job.__doc__ = f"ICU admissions carrying {criterion} codes, dated by their first ICU day."
+    job.__name__ = name
+    job.__doc__ = f"ICU admissions carrying {_CRITERION_WORDS[criterion]} codes, dated by their first ICU day."
     return job
 
 
-infection_admissions = _criterion("infection")
-explicit_sepsis_admissions = _criterion("explicit")
-organ_dysfunction_admissions = _criterion("organ")
-ventilation_admissions = _criterion("ventilation")
+infection_admissions = _criterion("infection", "infection_admissions")
+explicit_sepsis_admissions = _criterion("explicit", "explicit_sepsis_admissions")
+organ_dysfunction_admissions = _criterion("organ", "organ_dysfunction_admissions")
+ventilation_admissions = _criterion("ventilation", "ventilation_admissions")
 
 
 def sepsis_route_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -142,3 +142,27 @@ def test_relative_window_and_fill(spark, events, anchors):
     assert [r.valuenum for r in later.collect()] == [50.0]
     df = spark.createDataFrame([(1, None, 2.0)], "k int, a double, b double")
     assert tuple(V.fill_missing(df, ["a", "b"]).first()) == (1, 0.0, 2.0)
+
+
+def test_approx_medians_rank_bound_on_real_rows(spark, data_dir, duck):
+    from cohortspark.plans import vitals as VP
+    got = {(r.subject_id, r.vital): (r.n, r.median_approx)
+           for r in VP.approx_vital_medians(spark, f"{data_dir}/sf0.01").collect()}
+    con = duck("sf0.01")
+    rows = con.execute("""
+        SELECT subject_id, CASE WHEN itemid IN (211, 220045) THEN 'heartRate' WHEN itemid IN (442, 224167)
+          THEN 'manualBP' WHEN itemid = 228234 THEN 'respiration' WHEN itemid = 228232 THEN 'oxygenSaturation'
+          ELSE 'bloodTemperature' END AS vital, valuenum AS v
+        FROM chartevents WHERE itemid IN (211, 220045, 442, 224167, 228234, 228232, 226329)
+          AND valuenum IS NOT NULL AND NOT isnan(valuenum)""").fetchall()
+    values: dict[tuple, list] = {}
+    for sid, vital, v in rows:
+        values.setdefault((sid, vital), []).append(v)
+    assert got.keys() == values.keys()
+    for key, vals in values.items():
+        n, m = got[key]
+        assert n == len(vals)
+        below = sum(1 for v in vals if v < m)
+        upto = sum(1 for v in vals if v <= m)
+        slack = max(1.0, 0.01 * n)
+        assert upto > below and upto >= n / 2 - slack and below + 1 <= n / 2 + slack

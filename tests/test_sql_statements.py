@@ -50,9 +50,10 @@ CASES = [
 ]
 
 
+# sf0.001 is the smallest scale; odd is a small copy with nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_equals_its_statement(spark, data_dir, duck, job, sql):
-    root = f"{data_dir}/sf0.001"
-    df = job(spark, root)
-    problem = compare_with_sql(df, duck("sf0.001"), sql)
+def test_job_equals_its_statement(spark, data_dir, duck, job, sql, folder):
+    df = job(spark, f"{data_dir}/{folder}")
+    problem = compare_with_sql(df, duck(folder), sql)
     assert problem is None, problem

@@ -71,13 +71,17 @@ def _weighted_stats(hist: DataFrame, keys: list[str], with_max: bool = False) ->
     The sample deviation is taken around the group mean (two passes), which
     stays exact for constant values and avoids the cancellation of the
     sum-of-squares form.  The group mean comes from a window over the same
-    keys as the aggregation, so both share one shuffle; a group holds at most
-    its distinct (day, value) pairs, however many rows it has.
+    keys as the aggregation, so both share one shuffle.  That shuffle is by
+    all the group keys, so one patient's windows and vitals go to different
+    tasks, and an upstream join on the patient alone may be split by adaptive
+    skew handling; a group holds at most its distinct (day, value) pairs,
+    however many rows it has.
     """
     v, n = F.col("value"), F.col("rows")
     group = Window.partitionBy(*keys)
     nv_over = F.sum(F.when(v.isNotNull(), n)).over(group)
-    centred = hist.withColumn("_mean", F.try_divide(F.sum(v * n).over(group), nv_over))
+    spread = hist.repartition(*keys)
+    centred = spread.withColumn("_mean", F.try_divide(F.sum(v * n).over(group), nv_over))
     nv = F.sum(F.when(v.isNotNull(), n))
     ss = F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean")))
     out = [

@@ -75,6 +75,25 @@ def vocabulary(tokens: DataFrame, size: int = 10000) -> DataFrame:
     """
     counts = (tokens.select(F.explode("tokens").alias("term")).groupBy("term")
               .agg(F.count(F.lit(1)).alias("n")))
+    return _top_terms(counts, size)
+
+
+def patient_term_totals(tokens: DataFrame) -> DataFrame:
+    """``(subject_id, term, n)``: how often each patient uses each term, over every term."""
+    return (tokens.select("subject_id", F.explode("tokens").alias("term"))
+            .groupBy("subject_id", "term").agg(F.count(F.lit(1)).alias("n")))
+
+
+def vocabulary_from_totals(totals: DataFrame, size: int = 10000) -> DataFrame:
+    """The same vocabulary as :func:`vocabulary`, from per-patient term totals.
+
+    Used with :func:`term_counts_from_totals`, both read one aggregate of
+    the tokens, so the notes are tokenised and shuffled once.
+    """
+    return _top_terms(totals.groupBy("term").agg(F.sum("n").cast("bigint").alias("n")), size)
+
+
+def _top_terms(counts: DataFrame, size: int) -> DataFrame:
     top = counts.orderBy(F.desc("n"), F.asc("term")).limit(size)
     rank = Window.orderBy(F.desc("n"), F.asc("term"))
     return top.select((F.row_number().over(rank) - 1).cast("int").alias("index"), "term", "n")
@@ -106,6 +125,11 @@ def term_counts(tokens: DataFrame, vocab: DataFrame, max_terms: int | None = Non
     return kept.groupBy("subject_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def term_counts_from_totals(totals: DataFrame, vocab: DataFrame, max_terms: int | None = None) -> DataFrame:
+    """Per-patient totals of the vocabulary's terms only (see :func:`term_counts`)."""
+    return totals.join(small_side(vocab.select("term"), max_terms), "term").select("subject_id", "term", "n")
+
+
 def note_volume(eligible: DataFrame, cohort: DataFrame, words=codes.NOTE_STOP_WORDS) -> DataFrame:
     """Per label: patients, notes and kept tokens of eligible notes with text."""
     per_note = note_tokens(eligible, words).select("subject_id", F.size("tokens").alias("k"))

@@ -57,7 +57,9 @@ def note_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def patient_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw vocabulary term counts per patient."""
     tokens = _note_tokens(spark, root)
-    return N.term_counts(tokens, N.vocabulary(tokens, VOCABULARY_SIZE), max_terms=VOCABULARY_SIZE)
+    totals = N.patient_term_totals(tokens)
+    vocab = N.vocabulary_from_totals(totals, VOCABULARY_SIZE)
+    return N.term_counts_from_totals(totals, vocab, max_terms=VOCABULARY_SIZE)
 
 
 def note_volume_by_cohort(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ CLINICAL_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "proce
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session("local[4]", "cohortspark-tests", {"spark.sql.shuffle.partitions": "8"})
+    s = build_session("local[*]", "cohortspark-tests", {"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -107,3 +107,30 @@ def test_per_cluster_falls_back_for_one_class(spark, frame):
     assert all(r.y_prob == 0.0 and r.y_pred == 0 for r in rows if r.cluster == 1)
     test_ids = {r.subject_id for r in ML.split(clustered)[1].collect()}
     assert {r.subject_id for r in rows} == test_ids
+
+
+def test_pipeline_model_store_roundtrip(spark, frame, tmp_path):
+    _, df = frame
+    model = ML.boosted_trees_pipeline(FEATURES, max_iter=5).fit(ML.with_label(df))
+    path = str(tmp_path / "trees")
+    model_store.save(spark, model, path)
+    loaded = model_store.load(spark, path)
+    a = {r.subject_id: (r.y_pred, r.y_prob) for r in ML.predict(model, df).collect()}
+    b = {r.subject_id: (r.y_pred, r.y_prob) for r in ML.predict(loaded, df).collect()}
+    assert a == b
+
+
+def test_network_scoring_with_sequence_shape(spark):
+    # A made-up network that reads its input as a (features, 1) sequence and sums it.
+    def make_predict_fn():
+        def predict(x):
+            assert x.shape[1:] == (3, 1)
+            total = x.reshape(x.shape[0], -1).sum(axis=1)
+            return np.stack([np.zeros_like(total), total], axis=1).astype(np.float32)
+        return predict
+    df = spark.createDataFrame([(1, 0, 1.0, 2.0, 3.0), (2, 1, -1.0, -2.0, -3.0)],
+                               "subject_id long, angus int, a double, b double, c double")
+    rows = {r.subject_id: r for r in ML.score_network(df, FEATURES, make_predict_fn, shape=(3, 1)).collect()}
+    assert rows[1].y_pred == 1 and rows[2].y_pred == 0
+    assert rows[1].y_prob == pytest.approx(1 / (1 + np.exp(-6.0)), abs=1e-6)
+    assert rows[2].y_test == 1

@@ -7,18 +7,27 @@ from pyspark.sql import SparkSession
 
 from ..operators.newton import LogisticNewtonModel
 
+KINDS = ("logistic", "pipeline")
+
 
 def save(spark: SparkSession, model, path: str) -> None:
-    """Save an MLlib pipeline model or a Newton logistic model below ``path``."""
+    """Save an MLlib pipeline model or a Newton logistic model below ``path``, with a note of its kind."""
     if isinstance(model, LogisticNewtonModel):
-        model.save(spark, f"{path}/logistic")
+        kind = "logistic"
+        model.save(spark, f"{path}/{kind}")
+    elif isinstance(model, PipelineModel):
+        kind = "pipeline"
+        model.write().overwrite().save(f"{path}/{kind}")
     else:
-        model.write().overwrite().save(f"{path}/pipeline")
+        raise TypeError(f"cannot save a {type(model).__name__}")
+    spark.createDataFrame([(kind,)], "kind string").coalesce(1).write.mode("overwrite").text(f"{path}/kind")
 
 
 def load(spark: SparkSession, path: str):
     """Load what :func:`save` wrote."""
-    try:
-        return LogisticNewtonModel.load(spark, f"{path}/logistic")
-    except Exception:  # the folder holds a pipeline instead
-        return PipelineModel.load(f"{path}/pipeline")
+    kind = spark.read.text(f"{path}/kind").first()[0]
+    if kind == "logistic":
+        return LogisticNewtonModel.load(spark, f"{path}/{kind}")
+    if kind == "pipeline":
+        return PipelineModel.load(f"{path}/{kind}")
+    raise ValueError(f"unknown model kind {kind!r} in {path}")

@@ -142,3 +142,11 @@ def test_experiments_score_each_test_patient_once(spark, data_dir):
     assert pred.groupBy("experiment", "model", "subject_id").count().where("count > 1").count() == 0
     board = MP.risk_leaderboard(spark, root).collect()
     assert len(board) == 9 and all(0.0 <= r.accuracy <= 1.0 for r in board)
+
+
+def test_model_store_roundtrip_law(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = MP.model_store_roundtrip(spark, root).collect()
+    assert rows and all(r.y_prob_fitted == r.y_prob_loaded for r in rows)
+    direct = {r.subject_id: r.y_prob for r in MP.logistic_predictions(spark, root).collect()}
+    assert {r.subject_id: r.y_prob_fitted for r in rows} == direct

@@ -68,13 +68,13 @@ def chartevents_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "chartevents_quarantine")
     (labelled.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
      .write.mode("overwrite").partitionBy("table").parquet(out))
-    clean = spark.read.parquet(f"{out}/table=clean")
-    quarantined = spark.read.parquet(f"{out}/table=quarantine")
-    written = spark.read.parquet(out).count()
+    written = {r["table"]: r["count"] for r in spark.read.parquet(out).groupBy("table").count().collect()}
     expected = t.chartevents.count()
-    if written != expected:
+    if sum(written.values()) != expected:
         raise RuntimeError(f"quarantine split wrote {written} rows for {expected} input rows")
-    del clean
+    quarantined = spark.read.parquet(f"{out}/table=quarantine") if written.get("quarantine") else None
+    if quarantined is None:
+        return labelled.where("false").select(*t.chartevents.columns, "reason")
     return quarantined.select(*t.chartevents.columns, "reason")
 
 

@@ -46,10 +46,16 @@ def note_tokens(eligible: DataFrame, words=codes.NOTE_STOP_WORDS) -> DataFrame:
 
 
 def patient_documents(eligible: DataFrame) -> DataFrame:
-    """Each patient's non-null note texts ordered by date then text, joined by single spaces."""
-    notes = eligible.where(F.col("text").isNotNull())
-    ordered = F.array_sort(F.collect_list(F.struct("chartdate", "text")))
-    return (notes.groupBy("subject_id")
+    """Each patient's non-null note texts ordered by date then text, joined by single spaces.
+
+    Notes are numbered in that order by a window sort, which spills to disk,
+    so the per-patient step only places already-ordered texts.
+    """
+    order = Window.partitionBy("subject_id").orderBy("chartdate", "text")
+    numbered = (eligible.where(F.col("text").isNotNull())
+                .select("subject_id", F.row_number().over(order).alias("_pos"), "text"))
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", "text")))
+    return (numbered.groupBy("subject_id")
             .agg(F.array_join(F.transform(ordered, lambda x: x["text"]), " ").alias("document")))
 
 

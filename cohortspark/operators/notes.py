@@ -17,13 +17,18 @@ from ..functions import codes
 TOKEN_PATTERN = r"\p{L}+"
 
 
-def eligible_notes(notes: DataFrame, cohort: DataFrame, inclusive: bool = True) -> DataFrame:
-    """Notes of cohort patients dated on (or, if not ``inclusive``, strictly) before ``maxDate``."""
-    c = cohort.select(F.col("subject_id").alias("_sid"), "maxDate")
+def eligible_notes(notes: DataFrame, cohort: DataFrame, inclusive: bool = True,
+                   cohort_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Notes of cohort patients dated on (or, if not ``inclusive``, strictly) before ``maxDate``.
+
+    ``cohort_columns`` names further cohort columns to carry along (such as
+    the label), so later steps need no second join with the cohort.
+    """
+    c = cohort.select(F.col("subject_id").alias("_sid"), "maxDate", *cohort_columns)
     n = notes.select("row_id", "subject_id", "chartdate", "text")
     cond = (n.chartdate <= c.maxDate) if inclusive else (n.chartdate < c.maxDate)
     return (n.join(c, (n.subject_id == c._sid) & cond)
-            .select("row_id", "subject_id", "chartdate", "maxDate", "text"))
+            .select("row_id", "subject_id", "chartdate", "maxDate", "text", *cohort_columns))
 
 
 def tokenize(text: F.Column) -> F.Column:
@@ -136,10 +141,18 @@ def term_counts_from_totals(totals: DataFrame, vocab: DataFrame, max_terms: int
     return totals.join(small_side(vocab.select("term"), max_terms), "term").select("subject_id", "term", "n")
 
 
-def note_volume(eligible: DataFrame, cohort: DataFrame, words=codes.NOTE_STOP_WORDS) -> DataFrame:
-    """Per label: patients, notes and kept tokens of eligible notes with text."""
-    per_note = note_tokens(eligible, words).select("subject_id", F.size("tokens").alias("k"))
-    labelled = per_note.join(cohort.select("subject_id", "angus"), "subject_id")
-    return (labelled.groupBy("angus")
+def note_volume(eligible: DataFrame, cohort: DataFrame | None = None, words=codes.NOTE_STOP_WORDS) -> DataFrame:
+    """Per label: patients, notes and kept tokens of eligible notes with text.
+
+    ``eligible`` may already carry ``angus`` (see ``cohort_columns`` of
+    :func:`eligible_notes`); otherwise it is joined from ``cohort``.
+    """
+    if "angus" not in eligible.columns:
+        eligible = eligible.join(cohort.select("subject_id", "angus"), "subject_id")
+    notes = eligible.where(F.col("text").isNotNull()).select(
+        "subject_id", "angus", tokenize(F.col("text")).alias("_raw"))
+    per_note = remove_stop_words(notes, "_raw", "tokens", words).select(
+        "subject_id", "angus", F.size("tokens").alias("k"))
+    return (per_note.groupBy("angus")
             .agg(F.count_distinct("subject_id").alias("patients"), F.count(F.lit(1)).alias("notes"),
                  F.sum("k").cast("bigint").alias("tokens")))

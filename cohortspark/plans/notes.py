@@ -64,7 +64,9 @@ def patient_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def note_volume_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Eligible note volume of sepsis cases and other patients."""
-    return N.note_volume(_eligible(spark, root), cohort_table(spark, root))
+    eligible = N.eligible_notes(Tables(spark, root).noteevents, cohort_table(spark, root),
+                                cohort_columns=("angus",))
+    return N.note_volume(eligible)
 
 
 class TopicRun:

@@ -76,11 +76,12 @@ class TopicRun:
                  seed: int = SEED, vocab_size: int = VOCABULARY_SIZE, cohort: DataFrame | None = None):
         """Fit on the notes below ``root``; ``cohort`` may pass a cohort table already built."""
         tokens = materialize(spark, _note_tokens(spark, root, cohort).select("subject_id", "tokens"), "note_tokens")
+        totals = materialize(spark, N.patient_term_totals(tokens), "term_totals")
         vocab_dir = new_work_dir(spark, "vocabulary")
-        N.vocabulary(tokens, vocab_size).write.mode("overwrite").parquet(vocab_dir)
+        N.vocabulary_from_totals(totals, vocab_size).write.mode("overwrite").parquet(vocab_dir)
         self.vocab = spark.read.parquet(vocab_dir)
         counts_dir = new_work_dir(spark, "term_vectors")
-        TP.count_vectors_from_counts(N.term_counts(tokens, self.vocab, vocab_size), self.vocab, tokens) \
+        TP.count_vectors_from_counts(N.term_counts_from_totals(totals, self.vocab, vocab_size), self.vocab, tokens) \
             .write.mode("overwrite").parquet(counts_dir)
         self.counts = spark.read.parquet(counts_dir)
         self.model = TP.fit_topics(self.counts, k=k, max_iter=max_iter, seed=seed)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortspark.llm import chat, licenses, main_text, mixing, neighbours, pieces, products, token_counts, toxicity
 from cohortspark.llm import near_duplicates as copies
-from cohortspark.llm import pieces, token_counts, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +37,33 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they give back its text."""
     return pieces.encode_and_check(_table(spark, root, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth vector."""
+    return products.largest_products(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    return main_text.extract_text(_table(spark, root, "pages"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document a mix of all sources takes."""
+    return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices in every document."""
+    return licenses.scan_licenses(_table(spark, root, "documents"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation, repaired and rendered as a training text."""
+    return chat.format_chats(_table(spark, root, "conversations"))

@@ -41,7 +41,8 @@ def features(pages: list[list[Block]]) -> list[np.ndarray]:
     for first, bounds, hashes in word_hashes(pa.array([b.text for b in flat], pa.string()), LETTERS):
         signs = _signs()[1][hashes % np.uint64(ROWS)]
         sums = np.vstack([np.zeros(WORD_SIZE), np.cumsum(signs, axis=0)])
-        words[first:first + len(bounds) - 1] = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None] / 2
+        words[first:first + len(bounds) - 1] = sums[bounds[1:]] - sums[bounds[:-1]]
+    words *= 3 / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)  # one word said often is no stronger
     paths = np.array([_path_vector(b.path) for b in flat]).reshape(len(flat), PATH_SIZE)
     rest = np.array([[np.log1p(len(b.text)) / 5 - 1, b.link_share, 1.0] for b in flat]).reshape(len(flat), 3)
     return np.split(np.hstack([paths, words, rest]), np.cumsum([len(p) for p in pages])[:-1]) if pages else []

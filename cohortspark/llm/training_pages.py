@@ -6,6 +6,8 @@ around and inside the article.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 from cohortspark.llm.html_blocks import Block, blocks
@@ -30,11 +32,19 @@ AROUND = {
 MARK = "¤"
 
 
-def _prose(rng: np.random.Generator, words: int) -> str:
+@cache
+def _vocabulary() -> np.ndarray:
+    rng = np.random.default_rng(1)
     letters = np.array(list("aaeeeeiioouunnrrttssllddmhcgpbfkwvéüñ"))
-    out = ["".join(rng.choice(letters, n)) for n in rng.integers(1, 12, words)]
-    ends = np.array(["", "", "", "", ",", ".", "!", " |", "###"])
-    text = " ".join(w + e for w, e in zip(out, rng.choice(ends[:6 + 3 * (rng.random() < 0.2)], words)))
+    return np.array(["".join(rng.choice(letters, n)) for n in rng.integers(1, 12, 5000)])
+
+
+def _prose(rng: np.random.Generator, words: int) -> str:
+    chosen = rng.choice(_vocabulary(), words)
+    if rng.random() < 0.03:
+        chosen[:] = chosen[0]
+    ends = ["", "", "", "", ",", "."] + ["!", " |", "###"] * (rng.random() < 0.2)
+    text = " ".join(w + ends[e] for w, e in zip(chosen, rng.integers(0, len(ends), words)))
     return text.upper() if rng.random() < 0.1 else text.capitalize()
 
 

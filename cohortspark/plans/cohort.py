@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..operators import cohort as C
 from ..operators import vitals as V
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources.tables import SCHEMAS, Tables, register_tables
 from ..sources.text_files import read_csv, write_csv
 
@@ -104,13 +104,13 @@ def sepsis_route_counts(spark: SparkSession, root: str) -> DataFrame:
 def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Distinct patients left at each step from raw tables to the modelling population."""
     t = Tables(spark, root)
-    cohort = cohort_table(spark, root)
+    cohort = materialize(spark, cohort_table(spark, root), "cohort")
     indexed = cohort.where(F.col("maxDate").isNotNull())
-    vital_patients = V.filter_items(t.chartevents).select("subject_id")
+    vital_patients = V.filter_items(t.chartevents).select("subject_id").distinct()
     with_vitals = cohort.join(vital_patients, "subject_id", "left_semi")
-    notes = t.noteevents.where(F.col("text").isNotNull()).select("subject_id", "chartdate")
-    eligible = cohort.join(notes, (cohort.subject_id == notes.subject_id) & (notes.chartdate <= cohort.maxDate),
-                           "left_semi")
+    notes = t.noteevents.where(F.col("text").isNotNull()).groupBy("subject_id").agg(
+        F.min("chartdate").alias("first_note"))
+    eligible = cohort.join(notes, "subject_id").where("first_note <= maxDate")
     return C.cohort_counts([
         ("patients", t.patients),
         ("with_icu_stay", t.icustays.where(F.col("intime").isNotNull())),
@@ -122,6 +122,21 @@ def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+def cohort_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital deaths and ICU days of sepsis cases and other patients by age group.
+
+    Admissions and stays become one row per patient before they meet the cohort.
+    """
+    t = Tables(spark, root)
+    died = t.admissions.groupBy("subject_id").agg(F.max((F.col("hospital_expire_flag") == 1).cast("int")).alias("died"))
+    days = t.icustays.where(~F.isnan("los")).groupBy("subject_id").agg(F.sum("los").alias("days"))
+    known = cohort_table(spark, root).select("subject_id", "angus", "age_group").join(died, "subject_id", "left").join(
+        days, "subject_id", "left").fillna(0, ["died"]).fillna(0.0, ["days"])
+    return known.groupBy("angus", "age_group").agg(
+        F.count("*").alias("patients"), F.sum("died").cast("long").alias("deaths"), F.avg("died").alias("death_share"),
+        F.avg("days").alias("mean_icu_days"), F.percentile("days", F.lit(0.5)).alias("median_icu_days"))
+
+
 def onset_to_last_activity_gap(spark: SparkSession, root: str) -> DataFrame:
     """Days from each case's onset to its last recorded activity."""
     return C.onset_follow_up(onset_table(spark, root), last_activity_table(spark, root))

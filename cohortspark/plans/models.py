@@ -185,6 +185,16 @@ def risk_leaderboard(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.desc("accuracy"), *keys))
 
 
+def experiment_confusion_matrices(spark: SparkSession, root: str) -> DataFrame:
+    """The confusion matrix of every fitted risk model on its test patients."""
+    return M.confusion_matrix(run_experiments(spark, root), ["experiment", "model"])
+
+
+def experiment_roc_curves(spark: SparkSession, root: str) -> DataFrame:
+    """The ROC points of every fitted risk model on its test patients."""
+    return M.roc_curve(run_experiments(spark, root), ["experiment", "model"])
+
+
 def learning_curve(spark: SparkSession, root: str, iterations=(1, 2, 3, 4, 6, 8, 12, 16)) -> DataFrame:
     """Log loss and accuracy of the logistic model by Newton iteration on the train and test splits.
 
@@ -226,11 +236,11 @@ def clinical_batch_run(spark: SparkSession, root: str) -> DataFrame:
     }
     back = {}
     for name, (df, schema) in steps.items():
-        write_csv(df, f"{out}/{name}", header=False, single_file=name != "vital_events")
+        write_csv(df, f"{out}/{name}", header=False)
         back[name] = read_csv(spark, f"{out}/{name}", schema, header=False)
     cohort = C.build_cohort(back["onset"], back["last_activity"], t.patients)
     topics = TopicRun(spark, root, cohort=cohort).features().drop("mixture")
-    write_csv(topics, f"{out}/topics", header=True, single_file=True)
+    write_csv(topics, f"{out}/topics", header=True)
     back["topics"] = read_csv(spark, f"{out}/topics", header=True)
     rows = [(name, f"{out}/{name}", df.count()) for name, df in back.items()]
     return spark.createDataFrame(rows, "step string, path string, rows bigint")

@@ -42,19 +42,20 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True,
-             multi_line: bool = True, drop_malformed: bool = True) -> DataFrame:
+             multi_line: bool = True, drop_malformed: bool = False) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or compatible text).
 
     With ``header`` the file's header names the columns and the declared
     ``schema`` is matched by name (``enforceSchema`` off); without it the
-    schema applies by position.  Malformed lines are dropped when asked.
+    schema applies by position.  A malformed line raises an error, or is
+    dropped when asked.
     """
     # Unquoted empty fields are null and quoted ones empty strings; the reader's
     # null marker is a NUL character so that it never equals an empty field.
     reader = (spark.read.options(**_COMMON).option("emptyValue", "").option("nullValue", "\u0000")
               .option("header", str(header).lower())
               .option("multiLine", str(multi_line).lower())
-              .option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE"))
+              .option("mode", "DROPMALFORMED" if drop_malformed else "FAILFAST"))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false" if header else "true")
     else:

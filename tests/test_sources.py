@@ -65,8 +65,11 @@ def test_headerless_single_file(spark, tmp_path):
 def test_malformed_lines_are_dropped(spark, tmp_path):
     path = tmp_path / "bad.csv"
     path.write_text("patient_id,date,medicine\np1,2101-01-01,lantus\np2,not-a-date,metformin\np3,2101-01-02,actos\n")
-    back = read_csv(spark, str(path), SCHEMAS["medication"], header=True, multi_line=False)
+    back = read_csv(spark, str(path), SCHEMAS["medication"], header=True, multi_line=False,
+                    drop_malformed=True)
     assert sorted(r.patient_id for r in back.collect()) == ["p1", "p3"]
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(path), SCHEMAS["medication"], header=True, multi_line=False).collect()
 
 
 @pytest.mark.parametrize("text,want", [
@@ -75,6 +78,9 @@ def test_malformed_lines_are_dropped(spark, tmp_path):
     ("  12/31/2103 ", dt.date(2103, 12, 31)),
     ("2104-07-09 13:45:00", dt.date(2104, 7, 9)),
     ("2104-07-09", dt.date(2104, 7, 9)),
+    ("\t1/5/2101\r\n", dt.date(2101, 1, 5)),
+    ("2101-01-05 garbage", None),
+    ("2101-01-05 99:99", None),
     ("2/30/2103", None),
     ("13/01/2101", None),
     ("", None),
@@ -111,6 +117,16 @@ def test_result_store_replaces_only_saved_groups(spark, tmp_path):
 
 
 
+def test_result_store_keeps_group_values(spark, tmp_path):
+    df = spark.createDataFrame([(1, "007"), (2, "12"), (3, ""), (4, None)], "id long, grp string")
+    root = str(tmp_path / "store")
+    result_store.save(df, root, ["grp"])
+    result_store.save(df.where("grp = ''"), root, ["grp"])
+    back = result_store.load(spark, root)
+    assert back.columns == df.columns and sorted(map(tuple, back.collect())) == [(1, "007"), (2, "12"), (3, ""), (4, None)]
+    assert [r.id for r in result_store.load(spark, root, grp="007").collect()] == [1]
+
+
 def test_conform_picks_renames_and_types(spark):
     raw = spark.createDataFrame([("7", "2101-01-02", "x"), ("bad", "nope", "y")],
                                 "SUBJECT_ID string, d string, z string")

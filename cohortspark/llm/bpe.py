@@ -14,7 +14,7 @@ from math import inf
 
 import regex
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 #: Words of the byte-level tokenizers: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 

@@ -26,6 +26,13 @@ def _read(model_file: str) -> bytes:
         return file.read()
 
 
+def _encoded(codec: PieceCodec, texts: list[str]) -> pa.ListArray:
+    codec.spaced.prepare(texts)
+    ids = [codec.encode(text) for text in texts]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``piece_ids``, the ids of the whole text, to every row of ``docs``; a null or empty text has none.
 
@@ -41,12 +48,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                codec.spaced.prepare(texts)
-                ids = [codec.encode(t) for t in texts]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(
-                    pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))],
-                    [*part.schema.names, "piece_ids"])
+                yield pa.record_batch([*part.columns, _encoded(codec, texts)], [*part.schema.names, "piece_ids"])
 
     docs = docs.drop("piece_ids")
     return docs.mapInArrow(run, with_column(docs, "piece_ids", "array<int>"))
@@ -74,7 +76,18 @@ def encode_and_check(docs: DataFrame, model_file: str) -> DataFrame:
     ``restored`` tells whether the ids give back exactly the text.  Only a text that itself holds U+2581, the
     model's sign for a space, comes back changed.  A null text counts as empty.
     """
+    content = _read(model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(content)
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                texts = part.column("text").to_pylist()
+                lists = _encoded(codec, texts)
+                restored = [codec.decode(ids.values.to_pylist()) == text for ids, text in zip(lists, texts)]
+                yield pa.record_batch([part.column("doc_id"), lists, pa.array(restored, pa.bool_())], ["doc_id", "piece_ids", "restored"])
+
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    both = decode_pieces(encode_pieces(docs, model_file), model_file)
-    return both.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                       (F.col("decoded") == F.col("text")).alias("restored"))
+    return docs.mapInArrow(run, "doc_id long, piece_ids array<int>, restored boolean").select(
+        "doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "restored")

@@ -33,6 +33,15 @@ def _encoded(codec: PieceCodec, texts: list[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
+def _decoded(codec: PieceCodec, lists: pa.ListArray) -> Iterator[str]:
+    """The texts of many id lists, whose pieces Arrow lays side by side."""
+    written = pa.array(codec.written, pa.large_binary()).take(lists.values)
+    _, offsets, data = written.buffers()
+    at = np.frombuffer(offsets, np.int64)[lists.offsets.to_numpy()] if len(written) else np.zeros(len(lists) + 1, int)
+    whole = data.to_pybytes() if data else b""
+    return (whole[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:]))
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``piece_ids``, the ids of the whole text, to every row of ``docs``; a null or empty text has none.
 
@@ -85,7 +94,7 @@ def encode_and_check(docs: DataFrame, model_file: str) -> DataFrame:
                 part = batch.slice(at, SLICE_ROWS)
                 texts = part.column("text").to_pylist()
                 lists = _encoded(codec, texts)
-                restored = [codec.decode(ids.values.to_pylist()) == text for ids, text in zip(lists, texts)]
+                restored = [text == given for text, given in zip(_decoded(codec, lists), texts)]
                 yield pa.record_batch([part.column("doc_id"), lists, pa.array(restored, pa.bool_())], ["doc_id", "piece_ids", "restored"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

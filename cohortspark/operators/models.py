@@ -14,14 +14,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .newton import LogisticNewton
+from .metrics import log_loss, score_auc
+from .newton import LogisticNewton, fit_without_folds
 
 NON_FEATURES = ("angus", "subject_id", "cluster", "dob", "gender", "age_group", "maxDate", "lastDay",
                 "first_admittime", "split")
@@ -59,21 +60,6 @@ def logistic_newton(features: Sequence[str], c: float = 1.0, max_iter: int = 100
     return LogisticNewton(features, "label", c=c, max_iter=max_iter)
 
 
-def logistic_pipeline(features: Sequence[str], n_rows: int, c: float = 1.0, max_iter: int = 100,
-                      tol: float = 1e-6) -> Pipeline:
-    """The same objective with MLlib's L-BFGS, for feature counts too large for Newton steps.
-
-    Spark minimises the *mean* loss plus ``regParam * ||w||^2 / 2``, so
-    ``regParam = 1 / (c * n)`` gives the same minimiser; the intercept is
-    not penalised.
-    """
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n_rows, 1)),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features",
-                                            handleInvalid="keep"), lr])
-
-
 def boosted_trees_pipeline(features: Sequence[str], max_iter: int = 30, max_depth: int = 4,
                            seed: int = 42) -> Pipeline:
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
@@ -188,6 +174,53 @@ def fit_per_cluster(df: DataFrame, make: Callable[[int], Pipeline], clusters: Se
     return _union(in_parallel([task(c) for c in clusters], max_workers))
 
 
+def cross_validate(df: DataFrame, features: Sequence[str], strengths: Sequence[float], folds: int = 5,
+                   key: str = "subject_id", label: str = "angus") -> DataFrame:
+    """Held-out quality of the penalised logistic model for every strength ``c`` and fold.
+
+    A row's fold is its key modulo ``folds``; each model is fitted on the other folds.  Returns ``c, fold,
+    rows, log_loss, auc_score`` for every fold that has rows.  The AUC ranks by the linear score, which
+    keeps apart what rounds to the same probability.  Both figures are null when the training rows lack a class.
+    """
+    spark = df.sparkSession
+    df = df.withColumn("fold", F.pmod(F.col(key), F.lit(folds)).cast("int"))
+    stats = {r["fold"]: r for r in df.groupBy("fold").agg(
+        F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("pos")).collect()}
+    rows, pos = sum(r["rows"] for r in stats.values()), sum(r["pos"] for r in stats.values())
+    cells = spark.createDataFrame([(float(c), f, r["rows"]) for f, r in stats.items() for c in strengths],
+                                  "c double, fold int, rows long")
+    usable = [f for f, r in stats.items() if 0 < pos - r["pos"] < rows - r["rows"]]
+    if not usable:
+        none = F.lit(None).cast("double")
+        return cells.select("*", none.alias("log_loss"), none.alias("auc_score"))
+
+    models = fit_without_folds(with_label(df, label), features, strengths, usable)
+    pred = _union([df.where(F.col("fold") == f).select(
+        "fold", F.col(label).cast("int").alias("y_test"),
+        F.inline(F.array(*[F.struct(F.lit(float(c)).alias("c"), models[c, f].probability().alias("y_prob"),
+                                    models[c, f].margin().alias("margin")) for c in strengths]))) for f in usable])
+    keys = ["c", "fold"]
+    return cells.join(log_loss(pred, keys), keys, "left").join(score_auc(pred, keys, "margin"), keys, "left")
+
+
+def screen_features(df: DataFrame, label: str = "angus", digits: int = 6) -> DataFrame:
+    """How every feature column differs between the rows of class 1 and the others, in column order.
+
+    ``auc`` is the chance that a row of class 1 has the higher value, rounded to ``digits`` decimals, ties
+    counting one half.  Means and ``auc`` are null for a missing class; every feature has a row even if ``df`` has none.
+    """
+    names = select_features(df)
+    cells = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(f"`{n}`").cast("double").alias("value"))
+                      for i, n in enumerate(names)])
+    long = df.select(F.col(label).cast("int").alias("y_test"), F.inline(cells))
+    means = long.groupBy("position").agg(F.avg(F.when(F.col("y_test") == 1, F.col("value"))).alias("case_mean"),
+                                         F.avg(F.when(F.col("y_test") == 0, F.col("value"))).alias("other_mean"))
+    ranked = score_auc(long.withColumn("value", F.round("value", digits)), "position", "value")
+    listed = df.sparkSession.createDataFrame(list(enumerate(names, 1)), "position int, feature string")
+    return (listed.join(means, "position", "left").join(ranked, "position", "left")
+            .select("position", "feature", "case_mean", "other_mean", F.col("auc_score").alias("auc")))
+
+
 def linear_network(weights: np.ndarray, bias: np.ndarray) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
     """A one-layer network ``x @ weights + bias`` as a ``make_predict_fn`` for :func:`score_network`."""
     w = np.asarray(weights, dtype=np.float64)

@@ -17,6 +17,7 @@ from ..sources.tables import SCHEMAS, Tables
 from ..sources.text_files import read_csv, write_csv
 from . import cohort as CP
 from .notes import CLUSTERS, SEED, TopicRun
+from .vitals import VITAL_FEATURE_MATRIX_SQL
 
 TEST_FRACTION = 0.2
 FEATURES = V.feature_names()
@@ -78,6 +79,16 @@ def _split(spark: SparkSession, root: str):
     return ML.split(_features(spark, root), "subject_id", TEST_FRACTION, SEED)
 
 
+def logistic_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold cross-validation of the logistic risk model for four penalty strengths."""
+    return ML.cross_validate(_features(spark, root), FEATURES, (0.01, 0.1, 1.0, 10.0))
+
+
+def feature_screening(spark: SparkSession, root: str) -> DataFrame:
+    """How each of the 80 vital-sign features differs between sepsis cases and other patients."""
+    return ML.screen_features(_features(spark, root))
+
+
 def boosted_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees trained on the training split, scoring the test patients."""
     train, test = _split(spark, root)
@@ -244,3 +255,18 @@ def clinical_batch_run(spark: SparkSession, root: str) -> DataFrame:
     back["topics"] = read_csv(spark, f"{out}/topics", header=True)
     rows = [(name, f"{out}/{name}", df.count()) for name, df in back.items()]
     return spark.createDataFrame(rows, "step string, path string, rows bigint")
+
+
+FEATURE_SCREENING_SQL = f"""
+WITH m AS ({VITAL_FEATURE_MATRIX_SQL}),
+u AS (UNPIVOT (SELECT angus, COLUMNS('.*_valuenum_.*') FROM m) ON COLUMNS('.*_valuenum_.*') INTO NAME feature VALUE x),
+c AS (SELECT feature, round(x, 6) AS v, sum(angus) AS p, sum(1 - angus) AS n FROM u GROUP BY ALL),
+w AS (SELECT *, sum(p) OVER (PARTITION BY feature ORDER BY v DESC) - p / 2.0 AS wins FROM c),
+a AS (SELECT feature, sum(n * wins) / nullif(sum(p) * sum(n), 0) AS auc FROM w GROUP BY feature)
+SELECT CAST(20 * list_position(['lastDay', 'week', 'month', 'history'], split_part(feature, '_', 1))
+  + 5 * list_position(['len', 'mean', 'median', 'std'], split_part(feature, '_', 3))
+  + list_position(['bloodTemperature', 'heartRate', 'manualBP', 'oxygenSaturation', 'respiration'],
+                  split_part(feature, '_', 4)) - 25 AS INT) AS position,
+  feature, avg(x) FILTER (angus = 1) AS case_mean, avg(x) FILTER (angus = 0) AS other_mean, any_value(auc) AS auc
+FROM u JOIN a USING (feature) GROUP BY feature
+"""

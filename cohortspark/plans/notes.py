@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import codes
+from ..operators import models as ML
 from ..operators import notes as N
 from ..operators import topics as TP
 from ..session import materialize, new_work_dir
@@ -69,21 +70,23 @@ def note_volume_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return N.note_volume(eligible)
 
 
+def _term_vectors(spark: SparkSession, root: str, vocab_size: int = VOCABULARY_SIZE,
+                  cohort: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary and every patient's term counts over it, both written once for several readers."""
+    tokens = materialize(spark, _note_tokens(spark, root, cohort).select("subject_id", "tokens"), "note_tokens")
+    totals = materialize(spark, N.patient_term_totals(tokens), "term_totals")
+    vocab = materialize(spark, N.vocabulary_from_totals(totals, vocab_size), "vocabulary")
+    counts = N.term_counts_from_totals(totals, vocab, vocab_size)
+    return vocab, TP.count_vectors_from_counts(counts, vocab, tokens)
+
+
 class TopicRun:
     """A fitted topic model with the tables it was fitted on, shared by the topic jobs."""
 
     def __init__(self, spark: SparkSession, root: str, k: int = TOPICS, max_iter: int = TOPIC_ITERATIONS,
                  seed: int = SEED, vocab_size: int = VOCABULARY_SIZE, cohort: DataFrame | None = None):
         """Fit on the notes below ``root``; ``cohort`` may pass a cohort table already built."""
-        tokens = materialize(spark, _note_tokens(spark, root, cohort).select("subject_id", "tokens"), "note_tokens")
-        totals = materialize(spark, N.patient_term_totals(tokens), "term_totals")
-        vocab_dir = new_work_dir(spark, "vocabulary")
-        N.vocabulary_from_totals(totals, vocab_size).write.mode("overwrite").parquet(vocab_dir)
-        self.vocab = spark.read.parquet(vocab_dir)
-        counts_dir = new_work_dir(spark, "term_vectors")
-        TP.count_vectors_from_counts(N.term_counts_from_totals(totals, self.vocab, vocab_size), self.vocab, tokens) \
-            .write.mode("overwrite").parquet(counts_dir)
-        self.counts = spark.read.parquet(counts_dir)
+        self.vocab, self.counts = _term_vectors(spark, root, vocab_size, cohort)
         self.model = TP.fit_topics(self.counts, k=k, max_iter=max_iter, seed=seed)
         self.k = k
         self.seed = seed
@@ -102,6 +105,21 @@ def note_topic_model(spark: SparkSession, root: str) -> DataFrame:
         "topics int, vocabulary_size int, iterations int, log_perplexity double")
 
 
+def topic_count_selection(spark: SparkSession, root: str, sizes: tuple[int, ...] = (5, 10, 20, 40)) -> DataFrame:
+    """How well topic models of several sizes predict the notes of patients they were not fitted on.
+
+    Each model is fitted on about 80% of the patients with notes.  ``log_perplexity`` is the negative
+    log-likelihood bound per token of the others' notes; ``best`` marks the size where it is smallest.
+    """
+    _, counts = _term_vectors(spark, root)
+    train, test = ML.split(counts, "subject_id", 0.2, SEED)
+    patients = test.count()
+    found = {k: float(TP.fit_topics(train, k, TOPIC_ITERATIONS, SEED).logPerplexity(test)) for k in sizes} if patients else {}
+    best = min(found, key=found.get, default=None)
+    return spark.createDataFrame([(k, patients, p, k == best) for k, p in found.items()],
+                                 "topics int, held_out_patients long, log_perplexity double, best boolean")
+
+
 def topic_terms(spark: SparkSession, root: str) -> DataFrame:
     """Top 100 terms and weights of each fitted topic."""
     run = TopicRun(spark, root)

@@ -134,3 +134,31 @@ def test_network_scoring_with_sequence_shape(spark):
     assert rows[1].y_pred == 1 and rows[2].y_pred == 0
     assert rows[1].y_prob == pytest.approx(1 / (1 + np.exp(-6.0)), abs=1e-6)
     assert rows[2].y_test == 1
+
+
+def test_cross_validation_equals_separate_fits(spark, frame):
+    rows, df = frame
+    got = {(r.c, r.fold): r for r in ML.cross_validate(df, FEATURES, (0.1, 1.0), folds=3).collect()}
+    assert set(got) == {(c, f) for c in (0.1, 1.0) for f in range(3)}
+    for (c, f), r in got.items():
+        w = _numpy_solution([x for x in rows if x[0] % 3 != f], c)
+        held = [x for x in rows if x[0] % 3 == f]
+        m, y = np.array([[*x[2:], 1.0] for x in held]) @ w, np.array([x[1] for x in held])
+        above = m[y == 1][:, None] - m[y == 0][None, :]
+        assert r.rows == len(held)
+        assert r.log_loss == pytest.approx(np.mean(np.logaddexp(0, m) - y * m), rel=1e-6)
+        assert r.auc_score == pytest.approx(np.mean((above > 0) + 0.5 * (above == 0)), rel=1e-9)
+
+
+def test_cross_validation_without_a_second_class_has_no_figures(frame):
+    _, df = frame
+    got = ML.cross_validate(df.withColumn("angus", F.lit(0)), FEATURES, (1.0,), folds=2).collect()
+    assert [(r.log_loss, r.auc_score) for r in got] == [(None, None)] * 2
+
+
+def test_screening_lists_every_feature(spark):
+    df = spark.createDataFrame([(1, 1, 2.0, 0.0), (2, 0, 1.0, 0.0), (3, 0, 2.0, 0.0)], "subject_id long, angus int, a double, b double")
+    assert [tuple(r) for r in ML.screen_features(df).orderBy("position").collect()] == [
+        (1, "a", 2.0, 1.5, 0.75), (2, "b", 0.0, 0.0, 0.5)]
+    assert [tuple(r)[1:] for r in ML.screen_features(df.limit(0)).orderBy("position").collect()] == [
+        ("a", None, None, None), ("b", None, None, None)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortspark.plans import cohort, exchange, notes, phenotype, vitals
+from cohortspark.plans import cohort, exchange, models, notes, phenotype, vitals
 from tests.frames import compare_with_sql
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     (vitals.history_vitals_cutoff, vitals.WINDOW_VITALS_SQL["history_cutoff"]),
     (vitals.cohort_vital_profile, vitals.COHORT_VITAL_PROFILE_SQL),
     (vitals.vital_feature_matrix, vitals.VITAL_FEATURE_MATRIX_SQL),
+    (models.feature_screening, models.FEATURE_SCREENING_SQL),
     (notes.eligible_notes, notes.ELIGIBLE_NOTES_SQL),
     (notes.eligible_notes_before_index, notes.ELIGIBLE_NOTES_BEFORE_INDEX_SQL),
     (notes.patient_note_documents, notes.PATIENT_NOTE_DOCUMENTS_SQL),

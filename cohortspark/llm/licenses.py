@@ -1,10 +1,10 @@
-"""License scans: ordered signature rules behind a keyword filter, with overlaps settled by priority and containment."""
+"""License scans: ordered signature rules behind a filter made of them, with overlaps settled by priority and containment."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that are always reported, wherever their words stand in a row.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: A text without any of these words, or starts of words, can match no rule.
-KEYWORDS = ("licen", "cc", "copyright", "copyleft", "rights", "spdx", "permission", "redistribution", "warranty", "public domain")
+#: What may stand between two words.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 #: Label: how the license is named, over lower-case words with one space between them.
 NAMES = """
@@ -134,6 +134,24 @@ def rules() -> list[Rule]:
     return out
 
 
+@cache
+def filters() -> list[str]:
+    """Patterns for whole lower-case texts: one of them finds something in every text that has a base phrase or matches a rule.
+
+    They are the rules themselves, with any signs between the words.  Sentences end before their first free part.
+    Each form has a pattern of its own, since the search is far slower in one that joins them all.
+    """
+    names = "|".join(line.split(": ", 1)[1] for line in NAMES.strip().splitlines())
+    sentences = [line.split(": ", 1)[1].split(" .{")[0] for line in TEXTS.strip().splitlines()]
+    known = ["|".join([*BASE, *sentences]), *(form.format(f"(?:{names})") for form in FORMS)]
+    return [f"(?:^|{GAP})(?:" + k.replace(r"\w", WORD[:-1]).replace(" ", f"(?:{GAP}+)") + ")" for k in known]
+
+
+def may_match(text: pa.Array) -> pa.Array:
+    """Which lower-case texts can have a base phrase or match a rule."""
+    return reduce(pc.or_, (pc.match_substring_regex(text, f) for f in filters()))
+
+
 def detect(words: str) -> list[tuple[str, float, int, int]]:
     """Detections in lower-case words with one space between them: ``label, sure, start, end`` in characters.
 
@@ -177,10 +195,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     nothing = (0, None, None, "", "", 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyword = r"(?:^|[\x00-\x2F\x3A-\x60\x7B-\x7F])(?:" + "|".join(k.replace(" ", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+") for k in KEYWORDS) + ")"
         for batch in batches:
             text = pc.ascii_lower(batch.column(1))
-            hit = pc.match_substring_regex(text, keyword).to_pylist()
+            hit = may_match(text).to_pylist()
             rows = [scan(text[i].as_py()) if h else nothing for i, h in enumerate(hit)]
             counts = pc.count_substring_regex(text, WORD).cast(pa.int64())
             found = [pa.array(list(c), t) for c, t in zip(zip(*rows), list(columns.values())[1:])] if rows else [

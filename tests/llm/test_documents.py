@@ -160,3 +160,21 @@ def test_license_scan(spark):
     assert found[2][4:] == ("", "mit", 0.95)
     assert found[3] == (3, 0, None, None, "", "", 0.0) and found[4][0] == 0
     assert len(licenses.rules()) > 200
+
+
+def example(pattern):
+    """A text that the pattern matches: the first choice of each group, and every optional part."""
+    pattern = re.sub(r"\.\{\d+,\d+\}\??", "some", pattern.replace(r"(?<!\S)", "").replace(r"(?!\S)", "").replace(r"\w*", "s"))
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", pattern).replace("?", "")
+
+
+def test_every_license_rule_is_reached(spark):
+    # Made-up notices, each alone in its text.
+    texts = ["Released under the GPL v3", "distributed under the MIT terms", "Unauthorized copying of this file is prohibited.",
+             *(example(rule.pattern.pattern).replace(" ", ",\n") for rule in licenses.rules())]
+    assert all(rule.pattern.search(text.replace(",\n", " ")) for rule, text in zip(licenses.rules(), texts[3:]))
+    found = licenses.scan_licenses(make(spark, texts)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found[:3]] == ["gpl-3.0", "mit", "proprietary"]
+    assert not [text for text, r in zip(texts, found) if not r["labels"]]

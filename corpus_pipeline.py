@@ -6,6 +6,7 @@ Each stage takes the session, what the stage before kept, and the folder of the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.llm.mixing import mixed_documents
 from cohortspark.llm.near_duplicates import near_duplicates
@@ -21,9 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles agree to 80% or more."""
-    extra = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group whose five-word shingles agree to 80% or more: the one with the smallest id, null last.
+
+    Rows are told apart by a number of their own, since ids may repeat or be missing.
+    """
+    rows = materialize(spark, docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("row number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row number"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row number")
+    kept = rows.join(groups, "row number").groupBy("component_id").agg(F.min_by("row number", first).alias("row number"))
+    return rows.join(kept, "row number", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm import licenses, mixing, near_duplicates, pieces, token_counts, toxicity
 from cohortspark.llm.bpe import ByteLevelCounter, PieceCodec
 from cohortspark.llm.components import components
+from corpus_pipeline import drop_copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \n\t ", "one", "two words", "a  b   c ", "<|endoftext|> x", "é漢𝒳 ▁", "x" * 3000]
@@ -62,6 +63,16 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # Made-up texts: a repeated row, copies without an id, and an id that bears a copy and a text of its own.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, a), (2, b), (3, b), (3, c), (None, d), (None, d), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    kept = drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (4, None), (5, "")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in components(edges).collect()} == {(i, 1) for i in range(2, 61)}

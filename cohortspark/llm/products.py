@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.vectors import best, heap_table, matrix, offer, usable
+from cohortspark.llm.vectors import best, blocks, heap_table, matrix, offer, usable
 from cohortspark.session import materialize
 
-PIVOTS, PIVOT_SAMPLE, CELL_ROWS, STEP = 16, 2000, 8192, 256
+PIVOTS, PIVOT_SAMPLE, CELL_ROWS, QUERY_ROWS, STEP = 16, 2000, 8192, 8192, 256
 #: Below this length, products of whole numbers stay exact as doubles.
 EXACT = 2.0**52
 
@@ -72,7 +72,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
 
     Vectors are keyed by the nearest of 16 pivots, which are chosen in a sample of 2,000, and by their distance from it.
     A pivot's vectors are dealt over cells of bounded size, each sorted by distance.  A query first searches one cell
-    of its nearest pivot.  What it finds there bounds the search of all other cells.
+    of its nearest pivot.  What it finds there bounds the search of all other cells.  The queries of a cell form blocks
+    of bounded size too, and the cell is sent once to each, so memory doesn't grow with the number of queries.
     """
     spark = vectors.sparkSession
     whole = F.transform(F.col("x").cast("array<double>"), lambda c: F.floor(c * scale).cast("double"))
@@ -122,15 +123,22 @@ def _of_size(kept: DataFrame, is_query: Column, k: int, length: float) -> DataFr
         table = heap_table(heaps, own, names)
         return table.set_column(2, "score", table["score"].cast(pa.int64()))
 
-    def searched(asked: DataFrame) -> DataFrame:
-        asked = asked.select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), F.col("pivot").alias("p"), F.col("cell").alias("c"), "bound")
-        return asked.groupBy("p", "c").cogroup(placed.select("vec_id", "x", "distance", "pivot", "cell").groupBy(
-            "pivot", "cell")).applyInArrow(search, "query_id long, vec_id long, score long")
-
-    begun = materialize(spark, searched(first), "found")
+    def searched(asked: DataFrame, parts: DataFrame) -> DataFrame:
+        """``parts`` has the number of blocks that the queries of each cell are dealt over: ``pivot, cell, blocks``."""
+        parts, cell = F.broadcast(parts), ["pivot", "cell", "block"]
+        asked = asked.join(parts, ["pivot", "cell"]).select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), "bound", "pivot", "cell",
+                                                            F.pmod(F.xxhash64("vec_id", F.lit(1)), "blocks").alias("block"))
+        each = placed.join(parts, ["pivot", "cell"]).select("vec_id", "x", "distance", "pivot", "cell", F.explode(
+            F.expr("sequence(0, blocks - 1)")).alias("block"))
+        return asked.groupBy(*cell).cogroup(each.groupBy(*cell)).applyInArrow(search, "query_id long, vec_id long, score long")
+
+    asks = first.groupBy("pivot", "cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks"))
+    begun = materialize(spark, searched(first, asks), "found")
     bounds = begun.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
     rest = queries.select("vec_id", "x", F.explode("all").alias("at")).select("vec_id", "x", "at.pivot", F.explode(
         F.expr("sequence(0, at.cells - 1)")).alias("cell"))
     rest = rest.join(first.select("vec_id", "pivot", "cell"), ["vec_id", "pivot", "cell"], "left_anti")
     rest = rest.join(bounds, rest.vec_id == bounds.query_id, "left").select("vec_id", "x", "pivot", "cell", "bound")
-    return begun.union(searched(rest))
+    n_blocks = F.lit(blocks(queries.count(), QUERY_ROWS)).cast("long")
+    every_cell = cells.select("pivot", F.explode(F.expr("sequence(0, cells - 1)")).alias("cell"), n_blocks.alias("blocks"))
+    return begun.union(searched(rest, every_cell))

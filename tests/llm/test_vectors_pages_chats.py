@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortspark.llm import chat
+from cohortspark.llm import chat, products
 from cohortspark.llm.html_blocks import blocks
 from cohortspark.llm.main_text import extract_text
 from cohortspark.llm.neighbours import nearest
@@ -45,6 +45,20 @@ def test_products_match_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_products_in_small_blocks_equal_those_in_one(spark, monkeypatch):
+    df, _ = vectors(spark)
+    whole = largest_products(df, F.lit(True)).orderBy("query_id", "rank").collect()
+    table = products.heap_table
+
+    def bounded(heaps, queries, names):
+        assert len(queries) <= 60, "a group holds too many of the 301 queries"
+        return table(heaps, queries, names)
+    monkeypatch.setattr(products, "heap_table", bounded)
+    monkeypatch.setattr(products, "CELL_ROWS", 40)
+    monkeypatch.setattr(products, "QUERY_ROWS", 30)
+    assert largest_products(df, F.lit(True)).orderBy("query_id", "rank").collect() == whole
+
+
 def test_searches_of_empty_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest(empty, F.lit(True)).count() == 0 and largest_products(empty, F.lit(True)).count() == 0

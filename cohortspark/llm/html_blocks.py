@@ -27,7 +27,8 @@ def blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order.
 
     Character references are decoded and white space, line breaks too, becomes one space.  Tags may be left open:
-    a block-level tag ends an open paragraph, and an end tag without its start is ignored.
+    a block-level tag ends an open paragraph, and an end tag without its start is ignored.  Of the unseen elements, only
+    an svg can end in its own tag; a script that seems to do so is open in browsers too.
     """
     out: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -65,7 +66,7 @@ def blocks(page: str) -> list[Block]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag in UNSEEN and tag != "head":
+        elif tag in UNSEEN and tag != "head" and not (tag == "svg" and m[3].endswith("/")):
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not m[3].endswith("/"):

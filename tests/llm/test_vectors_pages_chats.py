@@ -69,6 +69,11 @@ def test_blocks_of_untidy_markup():
     assert [b.text for b in blocks(page)] == ["a&b c", "d e f", "1", "2", "g"]
 
 
+def test_text_after_a_self_closed_svg():
+    page = '<svg class="icon"/><p>a</p><SVG viewBox="0 0 1 1" /><p>b<svg><text>unseen</text></svg><p>c<script src="x"/>unseen</script>d'
+    assert [b.text for b in blocks(page)] == ["a", "b", "c", "d"]
+
+
 def test_main_text(spark):
     text = "The river rose in the night and the village woke to water in the lanes, said those who live there."
     page = ('<html><head><title>t</title></head><body><div class="cookie-notice">We use cookies</div><nav><a href="/">Home</a></nav>'

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import chat, licenses, main_text, mixing, neighbours, pieces, products, token_counts, toxicity
+from cohortspark.llm import chat, licenses, main_text, mixing, neighbours, pieces, products, sharding, token_counts, toxicity
 from cohortspark.llm import near_duplicates as copies
 
 
@@ -67,3 +67,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation, repaired and rendered as a training text."""
     return chat.format_chats(_table(spark, root, "conversations"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document lies when all are dealt over 40 shards of nearly equal size."""
+    placed = sharding.shard_documents(_table(spark, root, "documents"), 40)
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    return placed.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

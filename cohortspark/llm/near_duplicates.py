@@ -9,6 +9,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortspark.llm.components import components
@@ -18,6 +19,8 @@ from cohortspark.session import materialize
 #: 64 bands of 8 bins miss a pair of similarity 0.8 about once in 100,000 and rarely let in one below 0.4.
 BIN_BITS, BAND_ROWS = 9, 8
 BINS = 1 << BIN_BITS
+#: Rounds of comparing a bucket with its centre, the most texts that a rare shingle may have, and the ratio of two size classes.
+STAR_ROUNDS, SHARED_BY, SIZE_CLASS = 2, 16, 1.02
 SKETCH = "id long, n_shingles long, print_1 long, print_2 long, bands array<long>"
 
 
@@ -96,42 +99,118 @@ def _shared_buckets(reps: DataFrame) -> DataFrame:
     return materialize(spark, member.drop("size").join(meetings, "id"), "buckets")
 
 
+def _mixed(member: DataFrame, root: DataFrame) -> DataFrame:
+    """Members, with their component so far, of the buckets that hold more than one component."""
+    live = member.join(root, member.id == root.node, "left").select(
+        "key", "id", "n_shingles", "meetings", F.coalesce("component", "id").alias("component"))
+    mixed = live.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return materialize(member.sparkSession, live.join(mixed.select("key"), "key"), "buckets")
+
+
+def _centres(live: DataFrame) -> DataFrame:
+    """The member of each bucket with the most meetings, which is most often the original of a group of copies."""
+    best = live.groupBy("key").agg(F.max(F.struct("meetings", F.negate("id").alias("minus"), "id", "n_shingles", "component")).alias("c"))
+    return best.select("key", "c.id", "c.n_shingles", "c.component")
+
+
+def _linked_pairs(pairs: DataFrame, texts: DataFrame, root: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirm pairs on the full shingle sets, and join the components of those that are linked."""
+    found = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+             .select("a", "b", "text_a", "text_b").mapInArrow(_linked(size, percent), "a long, b long"))
+    up = root.toDF("a", "root_a"), root.toDF("b", "root_b")
+    links = materialize(pairs.sparkSession, found.join(up[0], "a", "left").join(up[1], "b", "left").select(
+        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "links")
+    return root if links.isEmpty() else components(links.union(root.toDF("a", "b")))
+
+
+def _rare_shingles(ids: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The shingles that at most 16 of the texts hold: ``id, shingle, n, place, rare, allowed``.
+
+    ``n`` counts the texts that hold it, ``place`` its rank in its text from the rarest on, and ``rare`` such shingles of the text.
+    ``allowed`` is one more than the number of shingles that a text can have apart from one linked with it.
+    """
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, bounds, words in word_hashes(batch.column(1)):
+                found = [shingle_set(words[a:b], size) for a, b in zip(bounds[:-1], bounds[1:])]
+                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.record_batch([batch.column(0).slice(first, len(found)), lists], ["id", "shingles"])
+
+    spark = texts.sparkSession
+    held = materialize(spark, texts.join(ids.select("id"), "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "shingles")
+    held = held.select("id", (F.size("shingles") * (100 - percent) / 100 + 1).cast("int").alias("allowed"), F.explode("shingles").alias("shingle"))
+    total = ids.agg(F.sum("n_shingles")).first()[0]
+    # at most 100,000 shingles can be that common, so they are broadcast, and no key is left that a task couldn't take
+    hot = held.groupBy("shingle").count().where(F.col("count") > max(SHARED_BY, total / 100_000)).select("shingle")
+    n, own = F.count("*").over(W.partitionBy("shingle")), W.partitionBy("id")
+    rare = held.join(F.broadcast(hot), "shingle", "left_anti").withColumn("n", n).where(F.col("n") <= SHARED_BY)
+    return materialize(spark, rare.withColumn("place", F.row_number().over(own.orderBy("n", "shingle"))).withColumn(
+        "rare", F.count("*").over(own)), "rare")
+
+
+def _remaining_pairs(live: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of different components that may still be linked, without comparing all members of a bucket.
+
+    Linked texts share one of the first ``allowed`` shingles of either, counted from the rarest on.  So the texts of a
+    shared rare shingle among these are paired.  Two texts that share none have only common shingles together, as many as the
+    one with fewer common ones at most.  That only suffices if both consist of common shingles nearly throughout and their sizes
+    fit.  Such texts are paired if some buckets of theirs have the same centre, by classes of fitting sizes, unless both belong
+    to the component that most texts of this centre have joined.
+    """
+    ids = live.select("id", "n_shingles", "component").distinct()
+    rare = _rare_shingles(ids, texts, size, percent)
+    first = rare.where("place <= allowed and n > 1").select("shingle", "id").join(ids, "id")
+    x, y = first.alias("x"), first.alias("y")
+    fits = f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
+    by_rare = x.join(y, "shingle").where("x.id < y.id and x.component != y.component").where(fits).select("x.id", "y.id").toDF("a", "b")
+
+    counted = rare.groupBy("id").agg(F.first("rare").alias("rare"), F.first("allowed").alias("allowed"))
+    common = ids.join(counted, "id", "left").where("rare is null or rare < allowed")
+    common = common.select("id", "n_shingles", "component", (F.col("n_shingles") - F.coalesce("rare", F.lit(0))).alias("common"))
+    hubs = live.select("key", "id").join(_centres(live).select("key", F.col("id").alias("hub")), "key").select("hub", "id").distinct()
+    members = hubs.join(common, "id").withColumn("reach", F.expr(f"common * {(100 + percent) / percent} - n_shingles"))
+    main = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max(F.struct("count", "component")).alias("m"))
+    members = materialize(live.sparkSession, members.join(main.select("hub", (F.col("m.component")).alias("main")), "hub").withColumn(
+        "apart", F.expr("component != main")), "members")
+    step = f"ln({SIZE_CLASS})"
+    low, high = f"ln(n_shingles * {percent / 100}) / {step}", f"ln(least(reach, n_shingles)) / {step}"
+    larger = members.where(f"reach >= n_shingles * {percent / 100}").withColumn("class", F.explode(F.expr(
+        f"sequence(floor({low} - 1e-9), floor({high} + 1e-9))"))).alias("x")
+    smaller = members.withColumn("class", F.expr(f"floor(ln(n_shingles) / {step})")).alias("y")
+    suits = "x.component != y.component and (y.n_shingles, y.id) < (x.n_shingles, x.id) and y.n_shingles <= x.reach + 1e-6 and x.n_shingles <= y.reach + 1e-6"
+    by_size = [a.join(b, ["hub", "class"]).where(suits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+               for a, b in [(larger.where("apart"), smaller), (larger.where("not apart"), smaller.where("apart"))]]
+    return by_rare.union(by_size[0]).union(by_size[1]).distinct()
+
+
 def _joined(member: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Map the linked texts to the smallest id of their component.
 
-    Each round compares the members of a bucket with a few centres, those with the most meetings first, unless
-    both already belong to one component.  Centres then leave the bucket.  The number of centres grows
-    fourfold, and the rounds end when every bucket lies in one component or has no members left to compare.  So no two texts
-    that share a bucket stay apart unless their full sets say so, and a group of copies takes one star.
+    In each of two rounds, the members of a bucket are compared with one centre, unless both already belong to one component,
+    and the centre leaves.  So a group of copies takes one star.  The pairs that may be linked in what is left then follow
+    from shared rare shingles and from sizes.  No two texts that share a bucket stay apart unless their full sets say so.
     """
     spark = member.sparkSession
     root = spark.createDataFrame([], "node long, component long")
-    tried, centres_each = None, 1
-    while True:
-        live = member.join(root, member.id == root.node, "left").select(
-            "key", "id", "n_shingles", "meetings", F.coalesce("component", "id").alias("component"))
-        mixed = live.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        live = materialize(spark, live.join(mixed.select("key"), "key"), "buckets")
+    tried = spark.createDataFrame([], "a long, b long")
+    for _ in range(STAR_ROUNDS):
+        live = _mixed(member, root)
         if live.isEmpty():
             return root
-        centre = live.groupBy("key", F.expr(f"pmod(xxhash64(id), {centres_each})").alias("part")).agg(
-            F.max(F.struct("meetings", F.negate("id").alias("minus"), "id", "n_shingles", "component")).alias("c"))
-        centre = centre.select("key", "c.id", "c.n_shingles", "c.component")
+        centre = _centres(live)
         c, m = centre.alias("c"), live.alias("m")
         pairs = (m.join(c, "key").where("m.component != c.component")
                  .where(f"100 * least(m.n_shingles, c.n_shingles) >= {percent} * greatest(m.n_shingles, c.n_shingles)")
                  .select(F.least("m.id", "c.id").alias("a"), F.greatest("m.id", "c.id").alias("b")).distinct())
-        pairs = materialize(spark, pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs")
-        tried = tried.union(pairs) if tried is not None else pairs
-        found = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(_linked(size, percent), "a long, b long"))
-        up = root.toDF("a", "root_a"), root.toDF("b", "root_b")
-        links = materialize(spark, found.join(up[0], "a", "left").join(up[1], "b", "left").select(
-            F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "links")
-        if not links.isEmpty():
-            root = components(links.union(root.toDF("a", "b")))
+        pairs = materialize(spark, pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried, root = tried.union(pairs), _linked_pairs(pairs, texts, root, size, percent)
         member = live.join(centre.select("key", "id"), ["key", "id"], "left_anti").drop("component")
-        centres_each *= 4
+    live = _mixed(member, root)
+    if live.isEmpty():
+        return root
+    pairs = _remaining_pairs(live, texts, size, percent).join(tried, ["a", "b"], "left_anti")
+    return _linked_pairs(materialize(spark, pairs, "pairs"), texts, root, size, percent)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

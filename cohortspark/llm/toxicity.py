@@ -111,14 +111,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000,
     return fit_machine(present, order["toxic"].to_numpy(float), known)
 
 
+def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the batches with the toxicity of their texts."""
+    for batch in batches:
+        for first, bounds, words in word_hashes(batch.column("text"), LETTERS, HEADS):
+            scores = _sigmoid(model.logits(model.present(bounds, words)))
+            yield batch.slice(first, len(scores)), scores
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, of the whole text to every row; a null or empty text gets the base rate."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, bounds, words in word_hashes(batch.column("text"), LETTERS, HEADS):
-                scores = _sigmoid(model.logits(model.present(bounds, words)))
-                yield pa.record_batch([*(c.slice(first, len(scores)) for c in batch.columns), pa.array(scores)],
-                                      [*batch.schema.names, "toxicity"])
+        for part, scores in _scores(batches, model):
+            yield pa.record_batch([*part.columns, pa.array(scores)], [*part.schema.names, "toxicity"])
 
     docs = docs.drop("toxicity")
     return docs.mapInArrow(run, with_column(docs, "toxicity", "double"))
@@ -133,5 +138,11 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose toxicity is below 0.5, unchanged."""
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("toxicity < 0.5").select(docs.columns)
+    """The documents whose toxicity is below 0.5, with all their columns unchanged."""
+    model = fit_toxicity(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (part.filter(pa.array(scores < 0.5)) for part, scores in _scores(batches, model))
+
+    plain = docs.toDF(*(c if c == "text" else f"column {i}" for i, c in enumerate(docs.columns)))  # any name may come, also one with a dot
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

@@ -12,6 +12,7 @@ from cohortspark.llm.mixing import mixed_documents
 from cohortspark.llm.near_duplicates import near_duplicates
 from cohortspark.llm.pieces import encode_and_check
 from cohortspark.llm.queries import tokenizer
+from cohortspark.llm.schemas import whole_row
 from cohortspark.llm.toxicity import without_toxic
 from cohortspark.session import materialize
 
@@ -26,12 +27,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows are told apart by a number of their own, since ids may repeat or be missing.
     """
-    rows = materialize(spark, docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows.select(F.col("row number").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row number"), "component_id")
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row number")
-    kept = rows.join(groups, "row number").groupBy("component_id").agg(F.min_by("row number", first).alias("row number"))
-    return rows.join(kept, "row number", "left_semi").select(docs.columns)
+    rows = materialize(spark, docs.select(whole_row(docs), F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "component_id")
+    first = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"), "number")
+    kept = rows.join(groups, "number").groupBy("component_id").agg(F.min_by("number", first).alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .large_csv import read_large_csv
 from .tables import SCHEMAS, conform, register_tables, table_name_from_path, table_path
 from .text_files import read_csv
 
@@ -17,7 +18,7 @@ def load_export(spark: SparkSession, paths: Iterable[str], target: str) -> dict[
     """Load CSV tables into typed Parquet below ``target`` and register each under its file's name in lower case.
 
     The header names the columns, in any order and case.  A value that does not fit its column's declared
-    type stops the load, so nothing turns into null unseen.
+    type stops the load, so nothing turns into null unseen.  Large files are shared among many tasks.
     """
     names = []
     for path in paths:
@@ -25,7 +26,7 @@ def load_export(spark: SparkSession, paths: Iterable[str], target: str) -> dict[
         types = {f.name: f.dataType for f in SCHEMAS[name]}
         header = read_csv(spark, path).columns
         given = T.StructType([T.StructField(c, types.get(c.lower(), T.StringType())) for c in header])
-        conform(read_csv(spark, path, given), SCHEMAS[name]).write.parquet(table_path(target, name))
+        conform(read_large_csv(spark, path, given), SCHEMAS[name]).write.parquet(table_path(target, name))
         names.append(name)
     return register_tables(spark, target, names)
 

@@ -4,7 +4,7 @@ The writer and reader share one set of options so that a table survives a
 round trip: quotes are doubled (RFC 4180), leading and trailing spaces are
 kept, null and empty strings stay distinct, and timestamps keep their
 microseconds.  Multi-line fields are allowed when reading; a file read that
-way cannot be split, so large exchanges should be written as many part files.
+way is not split, so large files go through :mod:`large_csv`.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Unquoted empty fields are null and quoted ones empty strings; the reader's
+# null marker is a NUL character so that it never equals an empty field.
+READ_OPTIONS = _COMMON | {"emptyValue": "", "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
@@ -50,9 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     schema applies by position.  A malformed line raises an error, or is
     dropped when asked.
     """
-    # Unquoted empty fields are null and quoted ones empty strings; the reader's
-    # null marker is a NUL character so that it never equals an empty field.
-    reader = (spark.read.options(**_COMMON).option("emptyValue", "").option("nullValue", "\u0000")
+    reader = (spark.read.options(**READ_OPTIONS)
               .option("header", str(header).lower())
               .option("multiLine", str(multi_line).lower())
               .option("mode", "DROPMALFORMED" if drop_malformed else "FAILFAST"))

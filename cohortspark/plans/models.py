@@ -52,6 +52,11 @@ def _fit_logistic_all(spark: SparkSession, root: str):
     return fm, ML.logistic_newton(FEATURES).fit(ML.with_label(fm))
 
 
+def fitted_risk_model(spark: SparkSession, root: str):
+    """The logistic risk model of all cohort patients, to be saved and scored with later."""
+    return _fit_logistic_all(spark, root)[1]
+
+
 def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the L2 logistic risk model fitted on every feature-matrix row."""
     _, model = _fit_logistic_all(spark, root)

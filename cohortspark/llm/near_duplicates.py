@@ -19,8 +19,8 @@ from cohortspark.session import materialize
 #: 64 bands of 8 bins miss a pair of similarity 0.8 about once in 100,000 and rarely let in one below 0.4.
 BIN_BITS, BAND_ROWS = 9, 8
 BINS = 1 << BIN_BITS
-#: Rounds of comparing a bucket with its centre, the most texts that a rare shingle may have, and the ratio of two size classes.
-STAR_ROUNDS, SHARED_BY, SIZE_CLASS = 2, 16, 1.02
+#: Rounds of comparing a bucket with its centre, and the most texts that a rare shingle may have.
+STAR_ROUNDS, SHARED_BY = 2, 16
 SKETCH = "id long, n_shingles long, print_1 long, print_2 long, bands array<long>"
 
 
@@ -142,7 +142,7 @@ def _rare_shingles(ids: DataFrame, texts: DataFrame, size: int, percent: int) ->
     held = held.select("id", (F.size("shingles") * (100 - percent) / 100 + 1).cast("int").alias("allowed"), F.explode("shingles").alias("shingle"))
     total = ids.agg(F.sum("n_shingles")).first()[0]
     # at most 100,000 shingles can be that common, so they are broadcast, and no key is left that a task couldn't take
-    hot = held.groupBy("shingle").count().where(F.col("count") > max(SHARED_BY, total / 100_000)).select("shingle")
+    hot = held.groupBy("shingle").count().where(F.col("count") > max(1024, total / 100_000)).select("shingle")
     n, own = F.count("*").over(W.partitionBy("shingle")), W.partitionBy("id")
     rare = held.join(F.broadcast(hot), "shingle", "left_anti").withColumn("n", n).where(F.col("n") <= SHARED_BY)
     return materialize(spark, rare.withColumn("place", F.row_number().over(own.orderBy("n", "shingle"))).withColumn(
@@ -171,17 +171,15 @@ def _remaining_pairs(live: DataFrame, texts: DataFrame, size: int, percent: int)
     hubs = live.select("key", "id").join(_centres(live).select("key", F.col("id").alias("hub")), "key").select("hub", "id").distinct()
     members = hubs.join(common, "id").withColumn("reach", F.expr(f"common * {(100 + percent) / percent} - n_shingles"))
     main = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max(F.struct("count", "component")).alias("m"))
-    members = materialize(live.sparkSession, members.join(main.select("hub", (F.col("m.component")).alias("main")), "hub").withColumn(
-        "apart", F.expr("component != main")), "members")
-    step = f"ln({SIZE_CLASS})"
-    low, high = f"ln(n_shingles * {percent / 100}) / {step}", f"ln(least(reach, n_shingles)) / {step}"
-    larger = members.where(f"reach >= n_shingles * {percent / 100}").withColumn("class", F.explode(F.expr(
-        f"sequence(floor({low} - 1e-9), floor({high} + 1e-9))"))).alias("x")
-    smaller = members.withColumn("class", F.expr(f"floor(ln(n_shingles) / {step})")).alias("y")
-    suits = "x.component != y.component and (y.n_shingles, y.id) < (x.n_shingles, x.id) and y.n_shingles <= x.reach + 1e-6 and x.n_shingles <= y.reach + 1e-6"
-    by_size = [a.join(b, ["hub", "class"]).where(suits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-               for a, b in [(larger.where("apart"), smaller), (larger.where("not apart"), smaller.where("apart"))]]
-    return by_rare.union(by_size[0]).union(by_size[1]).distinct()
+    members = materialize(live.sparkSession, members.join(main.select("hub", F.col("m.component").alias("main")), "hub"), "members")
+    # sizes that fit lie in the same class or in neighbouring ones
+    own = F.floor(F.log("n_shingles") / float(np.log(100 / percent)) + 1e-9)
+    x = members.where("component != main").withColumn("class", F.explode(F.sequence(own - 1, own + 1))).alias("x")
+    y = members.withColumn("class", own).alias("y")
+    suits = ("x.component != y.component and y.n_shingles <= x.reach + 1e-6 and x.n_shingles <= y.reach + 1e-6 "
+             "and (x.id < y.id or y.component = y.main)")
+    by_size = x.join(y, ["hub", "class"]).where(suits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return by_rare.union(by_size).distinct()
 
 
 def _joined(member: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -99,9 +99,9 @@ def note_topic_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the 20-topic online LDA model; returns a one-row summary of the fit."""
     run = TopicRun(spark, root)
     m = run.model
-    bound = m.logPerplexity(run.counts)
+    bound = m.log_perplexity(run.counts)
     return spark.createDataFrame(
-        [(run.k, m.vocabSize(), TOPIC_ITERATIONS, float(bound))],
+        [(run.k, m.terms, TOPIC_ITERATIONS, bound)],
         "topics int, vocabulary_size int, iterations int, log_perplexity double")
 
 
@@ -114,8 +114,8 @@ def topic_count_selection(spark: SparkSession, root: str, sizes: tuple[int, ...]
     _, counts = _term_vectors(spark, root)
     train, test = ML.split(counts, "subject_id", 0.2, SEED)
     patients = test.count()
-    found = {k: float(TP.fit_topics(train, k, TOPIC_ITERATIONS, SEED).logPerplexity(test)) for k in sizes} if patients else {}
-    best = min(found, key=found.get, default=None)
+    found = {k: TP.fit_topics(train, k, TOPIC_ITERATIONS, SEED).log_perplexity(test) for k in sizes} if patients else {}
+    best = min((k for k, p in found.items() if p is not None), key=found.get, default=None)
     return spark.createDataFrame([(k, patients, p, k == best) for k, p in found.items()],
                                  "topics int, held_out_patients long, log_perplexity double, best boolean")
 

@@ -17,11 +17,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .metrics import log_loss, score_auc
+from ..session import new_work_dir
+from .metrics import accuracy, log_loss, score_auc
 from .newton import LogisticNewton, fit_without_folds
 
 NON_FEATURES = ("angus", "subject_id", "cluster", "dob", "gender", "age_group", "maxDate", "lastDay",
@@ -104,6 +105,36 @@ def importances(model: PipelineModel, features: Sequence[str], n: int = 15) -> l
     return [(r + 1, features[i], float(imp[i])) for r, i in enumerate(order)]
 
 
+def split_counts(model: PipelineModel, df: DataFrame, features: Sequence[str], n: int = 15) -> DataFrame:
+    """``(position, feature, splits, share)`` of the ``n`` features that most inner nodes of a tree ensemble test.
+
+    The nodes are read from the table that a saved model holds.  ``df`` names the session.
+    """
+    path = new_work_dir(df.sparkSession, "trees")
+    model.stages[-1].save(path)
+    inner = df.sparkSession.read.parquet(f"{path}/data").where("nodeData.leftChild >= 0")
+    found = inner.groupBy(F.get(F.array(*map(F.lit, features)), F.col("nodeData.split.featureIndex")).alias("feature")).agg(
+        F.count("*").alias("splits"))
+    # one row per feature at most
+    ranked = found.withColumn("share", F.col("splits") / F.sum("splits").over(Window.partitionBy())).withColumn(
+        "position", F.row_number().over(Window.orderBy(F.desc("splits"), "feature")))
+    return ranked.where(F.col("position") <= n).select("position", "feature", "splits", "share")
+
+
+def boosting_curve(model: PipelineModel, df: DataFrame, by: str = "split", label: str = "angus") -> DataFrame:
+    """``(step, by, rows, log_loss, accuracy)`` of boosted trees after every tree, from one pass over ``df``."""
+    trees, weights = model.stages[-1].trees, model.stages[-1].treeWeights
+    scored = model.stages[0].transform(df)
+    margin, steps = F.lit(0.0), []
+    for i, (tree, weight) in enumerate(zip(trees, weights), 1):
+        scored = tree.setPredictionCol(f"tree {i}").transform(scored)
+        margin = margin + F.lit(float(weight)) * F.col(f"tree {i}")
+        steps.append(F.struct(F.lit(i).alias("step"), (1 / (1 + F.exp(-2 * margin))).alias("y_prob"), (margin > 0).cast("int").alias("y_pred")))
+    pred = scored.select(by, F.col(label).cast("int").alias("y_test"), F.inline(F.array(*steps)))
+    keys = ["step", by]
+    return accuracy(pred, keys).join(log_loss(pred, keys), keys).select(*keys, "rows", "log_loss", "accuracy")
+
+
 def constant_model_predictions(df: DataFrame, rate: float, key: str = "subject_id",
                                label: str = "angus") -> DataFrame:
     """Predictions of a model that always answers ``rate`` (for a group with one class or no rows)."""

@@ -107,6 +107,20 @@ def feature_importance_top15(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(ML.importances(model, FEATURES, 15), "rank int, feature string, importance double")
 
 
+def tree_split_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen features on which the boosted trees of the training split are split most often."""
+    train, _ = _split(spark, root)
+    model = ML.boosted_trees_pipeline(FEATURES, seed=SEED).fit(ML.with_label(train))
+    return ML.split_counts(model, train, FEATURES, 15)
+
+
+def boosted_tree_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Log loss and accuracy of the boosted trees after every tree, on training and test patients."""
+    data = _features(spark, root).withColumn("split", ML.split_column("subject_id", TEST_FRACTION, SEED))
+    model = ML.boosted_trees_pipeline(FEATURES, seed=SEED).fit(ML.with_label(data.where("split = 'train'")))
+    return ML.boosting_curve(model, data)
+
+
 def neural_risk_predictions(spark: SparkSession, root: str) -> DataFrame:
     """A multilayer perceptron on standardised features, scoring the test patients."""
     train, test = _split(spark, root)

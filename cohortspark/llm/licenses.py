@@ -127,10 +127,10 @@ def rules() -> list[Rule]:
     out = []
     for form, sure in FORMS.items():
         needs = "spdx" if "spdx" in form else ""
-        out += [Rule(label, sure, re.compile(r"(?<!\S)" + form.format(f"(?:{name})") + r"(?!\S)"), needs) for label, name in entries]
+        out += [Rule(label, sure, re.compile(r"(?<![^ ])" + form.format(f"(?:{name})") + r"(?![^ ])"), needs) for label, name in entries]
     for label, sentence in (line.split(": ", 1) for line in TEXTS.strip().splitlines()):
         plain = re.match(r"[a-z]+", sentence)
-        out.append(Rule(label, 0.8, re.compile(r"(?<!\S)(?:" + sentence + r")(?!\S)"), plain[0] if plain else ""))
+        out.append(Rule(label, 0.8, re.compile(r"(?<![^ ])(?:" + sentence + r")(?![^ ])"), plain[0] if plain else ""))
     return out
 
 
@@ -172,7 +172,7 @@ def scan(text: str) -> tuple[int, int | None, int | None, str, str, float]:
     words = " ".join(re.findall(WORD, text))
     places, base = [], set()
     for phrase, label in BASE.items():
-        found = [words.count(" ", 0, m.start()) for m in re.finditer(rf"(?<!\S)(?={phrase}(?!\S))", words)]
+        found = [words.count(" ", 0, m.start()) for m in re.finditer(rf"(?<![^ ])(?={phrase}(?![^ ]))", words)]
         places += found
         base |= {label} if found else set()
     more = detect(words)

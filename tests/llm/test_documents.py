@@ -173,9 +173,24 @@ def test_license_scan(spark):
     assert len(licenses.rules()) > 200
 
 
+def test_base_phrases_equal_a_count_over_word_lists(spark):
+    # Made-up texts in which no-break, wide and zero-width spaces belong to words.
+    rng = random.Random(5)
+    parts = ["All", "rights", "reserved", "CC", "BY", "general", "public", "license", "\u00a0", "\u3000", "\u200b", "\u2028", " ", " ", " ", "-", "\n", "é", "2020"]
+    texts = ["All rights reserved\u00a02020", *("".join(rng.choices(parts, k=60)) for _ in range(300)),
+             *(" ".join(rng.choices(parts[:8], k=60)) for _ in range(300))]
+    for r in licenses.scan_licenses(make(spark, texts)).collect():
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in texts[r["doc_id"]])
+        words = "".join(c if c.isdigit() or "a" <= c <= "z" or c > "\x7f" else " " for c in lower).split(" ")
+        words = [w for w in words if w]
+        places = [i for phrase in licenses.BASE for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (
+            len(words), len(places), min(places, default=None), max(places, default=None))
+
+
 def example(pattern):
     """A text that the pattern matches: the first choice of each group, and every optional part."""
-    pattern = re.sub(r"\.\{\d+,\d+\}\??", "some", pattern.replace(r"(?<!\S)", "").replace(r"(?!\S)", "").replace(r"\w*", "s"))
+    pattern = re.sub(r"\.\{\d+,\d+\}\??", "some", pattern.replace("(?<![^ ])", "").replace("(?![^ ])", "").replace(r"\w*", "s"))
     while "(?:" in pattern:
         pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", pattern)
     return re.sub(r"\[(.)[^]]*\]", r"\1", pattern).replace("?", "")

@@ -18,6 +18,8 @@ from cohortspark.llm.words import LETTERS, word_hashes
 PATH_SIZE, WORD_SIZE, HIDDEN, ROWS = 96, 48, 24, 8192
 TRAINING_PAGES, STEPS, BATCH = 2000, 900, 24
 SLICE_CHARS = 2_000_000
+#: Pages are read side by side while their blocks, padded to the longest page, stay below this number.
+GROUP_BLOCKS = 16_384
 
 
 @cache
@@ -60,7 +62,8 @@ class Layer:
         self.inputs[-1, HIDDEN:2 * HIDDEN] = 1  # the last input is always 1: begin by remembering
         self.state = rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN))
 
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, list]:
+    def forward(self, x: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
+        """The outputs, and for training all states too."""
         drive, kept = x @ self.inputs, []
         h = c = np.zeros((x.shape[1], HIDDEN))
         out = np.empty((*x.shape[:2], HIDDEN))
@@ -70,7 +73,8 @@ class Layer:
             take, keep, show = np.split(gates, 3, axis=1)
             before, c = c, keep * c + take * new
             shown = np.tanh(c)
-            kept.append((h, before, take, keep, show, new, shown))
+            if training:
+                kept.append((h, before, take, keep, show, new, shown))
             out[t] = h = show * shown
         return out, kept
 
@@ -105,22 +109,26 @@ class Labeller:
         t = np.arange(len(x))[:, None]
         return x, np.where(t < sizes, sizes - 1 - t, t), t < sizes
 
-    def _run(self, x: np.ndarray, turned: np.ndarray):
+    def _run(self, x: np.ndarray, turned: np.ndarray, training: bool = False):
         pages = np.arange(x.shape[1])
-        ahead, kept_a = self.layers[0].forward(x)
-        back, kept_b = self.layers[1].forward(x[turned, pages])
+        ahead, kept_a = self.layers[0].forward(x, training)
+        back, kept_b = self.layers[1].forward(x[turned, pages], training)
         both = np.concatenate([ahead, back[turned, pages], np.ones((*x.shape[:2], 1))], axis=2)
         return both, kept_a, kept_b
 
-    def predict(self, rows: list[np.ndarray]) -> list[np.ndarray]:
-        """Pages of like length are read together, so little is padded."""
-        out: list[np.ndarray] = [np.zeros(0)] * len(rows)
-        order = sorted((i for i, r in enumerate(rows) if len(r)), key=lambda i: len(rows[i]))
-        for group in (order[i:i + 128] for i in range(0, len(order), 128)):
-            x, turned, _ = self._arranged([rows[i] for i in group])
+    def predict(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """The chance of every block.  Pages of like length are read together, a very long one alone."""
+        out: list[np.ndarray] = [np.zeros(0)] * len(pages)
+        groups: list[list[int]] = [[]]
+        for i in sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i])):
+            if len(groups[-1]) == 128 or (len(groups[-1]) + 1) * len(pages[i]) > GROUP_BLOCKS:
+                groups.append([])
+            groups[-1].append(i)
+        for group in filter(None, groups):
+            x, turned, _ = self._arranged(features([pages[i] for i in group]))
             chance = _sigmoid(self._run(x, turned)[0] @ self.out)
             for k, i in enumerate(group):
-                out[i] = chance[:len(rows[i]), k]
+                out[i] = chance[:len(pages[i]), k]
         return out
 
     def fit(self, rows: list[np.ndarray], labels: list[list[bool]], steps: int = STEPS, rate: float = 0.01) -> Labeller:
@@ -133,7 +141,7 @@ class Labeller:
             y = np.zeros(real.shape)
             for k, i in enumerate(chosen):
                 y[:len(labels[i]), k] = labels[i]
-            both, kept_a, kept_b = self._run(x, turned)
+            both, kept_a, kept_b = self._run(x, turned, training=True)
             error = (_sigmoid(both @ self.out) - y) * real / real.sum()
             grad, pages = error[:, :, None] * self.out, np.arange(BATCH)
             grads = [*self.layers[0].backward(x, kept_a, grad[:, :, :HIDDEN]),
@@ -169,7 +177,7 @@ def extract_text(pages: DataFrame, labeller: Labeller | None = None) -> DataFram
             for a, b in zip(cuts[:-1], cuts[1:]):
                 found = [blocks(page) for page in batch.column(2).slice(a, b - a).to_pylist()]
                 texts = ["\n".join(block.text for block, chance in zip(page, chances) if chance >= 0.5)
-                         for page, chances in zip(found, labeller.predict(features(found)))]
+                         for page, chances in zip(found, labeller.predict(found))]
                 yield pa.record_batch([*(batch.column(i).slice(a, b - a) for i in (0, 1)), pa.array(texts, pa.string())],
                                       ["page_id", "url", "text"])
 

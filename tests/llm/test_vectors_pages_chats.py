@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import time
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from cohortspark.llm import chat, products
 from cohortspark.llm.html_blocks import blocks
-from cohortspark.llm.main_text import extract_text
+from cohortspark.llm.main_text import Labeller, extract_text
 from cohortspark.llm.neighbours import nearest
 from cohortspark.llm.products import largest_products
 
@@ -109,3 +111,31 @@ def test_long_chat_in_parts_equals_one(spark, monkeypatch):
     assert len(parts) == 9 and sum(p["cost"] for p in parts) == whole[1]["cost"]
     assert "".join(p["text"] for p in parts).count("<|end|>") == sum("".join(p["text"] for p in parts).count(f"<|{r}|>") for r in chat.STATES[1:])
     assert whole[2]["text"] == "<|user|>\n\n<|end|>\n"
+
+
+def test_blocks_of_a_tag_without_its_end_are_text():
+    assert [b.text for b in blocks("<p>a <b and <!x")] == ["a <b and <!x"]
+    assert [b.text for b in blocks("<p>a<!-- never closed <p>b")] == ["a"]
+
+
+def test_reading_time_grows_with_the_page():
+    """Made-up pages whose tags are never closed, or nested thousands deep."""
+    shapes = ("<a ", "<!", "<div>x", "<b>", '<a ">" ', "</i>")
+    for shape in shapes:
+        page = "<div><b>" * 20_000 + shape * 40_000 + "'>end"
+        start = time.process_time()
+        blocks(page)
+        assert time.process_time() - start < 10, f"{shape!r}: 40 thousand tags took too long"
+
+
+def test_a_very_long_page_among_short_ones_needs_bounded_memory():
+    labeller = Labeller()
+    short = blocks("<p>a short page")
+    pages = [short] * 60 + [blocks("<table>" + "<td>cell" * 20_000)] + [short] * 60
+    tracemalloc.start()
+    chances = labeller.predict(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    assert [len(c) for c in chances] == [len(p) for p in pages]
+    assert np.allclose(chances[0], labeller.predict([short])[0])

@@ -14,8 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..session import new_work_dir
 from .metrics import accuracy, log_loss, score_auc
+from .network import NeuralClassifier, probabilities
 from .newton import LogisticNewton, fit_without_folds
 
 NON_FEATURES = ("angus", "subject_id", "cluster", "dob", "gender", "age_group", "maxDate", "lastDay",
@@ -69,17 +70,6 @@ def boosted_trees_pipeline(features: Sequence[str], max_iter: int = 30, max_dept
                                             handleInvalid="keep"), gbt])
 
 
-def neural_pipeline(features: Sequence[str], hidden: Sequence[int] = (128,), max_iter: int = 200,
-                    seed: int = 42) -> Pipeline:
-    """Standardised features into a multilayer perceptron with a softmax output over two classes."""
-    mlp = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label",
-                                         layers=[len(features), *hidden, 2], maxIter=max_iter, seed=seed)
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
-        StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
-        mlp])
-
-
 def predict(model: PipelineModel, df: DataFrame, key: str = "subject_id", label: str = "angus") -> DataFrame:
     """``(key, y_test, y_pred, y_prob)`` for every row."""
     scored = model.transform(df)
@@ -135,6 +125,19 @@ def boosting_curve(model: PipelineModel, df: DataFrame, by: str = "split", label
     return accuracy(pred, keys).join(log_loss(pred, keys), keys).select(*keys, "rows", "log_loss", "accuracy")
 
 
+def neural_curve(df: DataFrame, features: Sequence[str], seed: int = 42, by: str = "split", label: str = "angus") -> DataFrame:
+    """``(step, by, rows, log_loss, accuracy)`` of a network fitted on the ``train`` rows of ``df``, after every step.
+
+    One pass over ``df`` scores the network as it stood after each step.
+    """
+    models: list = []
+    NeuralClassifier(features, seed=seed).fit(with_label(df.where(F.col(by) == "train"), label), on_step=models.append)
+    scored = df.select(by, F.col(label).cast("int").alias("y_test"), F.posexplode(probabilities(models)).alias("at", "y_prob"))
+    pred = scored.withColumn("step", F.col("at") + 1).withColumn("y_pred", (F.col("y_prob") > 0.5).cast("int"))
+    keys = ["step", by]
+    return accuracy(pred, keys).join(log_loss(pred, keys), keys).select(*keys, "rows", "log_loss", "accuracy")
+
+
 def constant_model_predictions(df: DataFrame, rate: float, key: str = "subject_id",
                                label: str = "angus") -> DataFrame:
     """Predictions of a model that always answers ``rate`` (for a group with one class or no rows)."""

@@ -11,6 +11,7 @@ from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import topics as TP
 from ..operators import vitals as V
+from ..operators.network import NeuralClassifier
 from ..session import materialize, new_work_dir
 from ..sources import model_store, result_store
 from ..sources.tables import SCHEMAS, Tables
@@ -33,7 +34,7 @@ def _makers(features):
     return {
         "logistic": lambda n: ML.logistic_newton(features),
         "boosted_trees": lambda n: ML.boosted_trees_pipeline(features, seed=SEED),
-        "neural": lambda n: ML.neural_pipeline(features, seed=SEED),
+        "neural": lambda n: NeuralClassifier(features, seed=SEED),
     }
 
 
@@ -121,8 +122,20 @@ def boosted_tree_curve(spark: SparkSession, root: str) -> DataFrame:
     return ML.boosting_curve(model, data)
 
 
+def model_training_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Log loss and accuracy of the boosted trees after every tree and of the neural network after every step.
+
+    Both are fitted on the training patients and judged on those and on the test patients.
+    """
+    data = _features(spark, root).withColumn("split", ML.split_column("subject_id", TEST_FRACTION, SEED))
+    trees = ML.boosted_trees_pipeline(FEATURES, seed=SEED).fit(ML.with_label(data.where("split = 'train'")))
+    curves = {"boosted_trees": ML.boosting_curve(trees, data), "neural": ML.neural_curve(data, FEATURES, SEED)}
+    both = [curve.select(F.lit(name).alias("model"), "*") for name, curve in curves.items()]
+    return both[0].unionByName(both[1])
+
+
 def neural_risk_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """A multilayer perceptron on standardised features, scoring the test patients."""
+    """A penalised neural network on standardised features, scoring the test patients."""
     train, test = _split(spark, root)
     return ML.fit_and_predict(_makers(FEATURES)["neural"], train, test)
 

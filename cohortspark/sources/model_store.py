@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from ..operators.network import NeuralModel
 from ..operators.newton import LogisticNewtonModel
 
-KINDS = ("logistic", "pipeline")
+KINDS = {"logistic": LogisticNewtonModel, "neural": NeuralModel}
 
 
 def save(spark: SparkSession, model, path: str) -> None:
-    """Save an MLlib pipeline model or a Newton logistic model below ``path``, with a note of its kind."""
-    if isinstance(model, LogisticNewtonModel):
-        kind = "logistic"
+    """Save an MLlib pipeline model, a logistic model or a neural model below ``path``, with a note of its kind."""
+    kind = next((name for name, cls in KINDS.items() if isinstance(model, cls)), None)
+    if kind:
         model.save(spark, f"{path}/{kind}")
     elif isinstance(model, PipelineModel):
         kind = "pipeline"
@@ -26,8 +27,8 @@ def save(spark: SparkSession, model, path: str) -> None:
 def load(spark: SparkSession, path: str):
     """Load what :func:`save` wrote."""
     kind = spark.read.text(f"{path}/kind").first()[0]
-    if kind == "logistic":
-        return LogisticNewtonModel.load(spark, f"{path}/{kind}")
+    if kind in KINDS:
+        return KINDS[kind].load(spark, f"{path}/{kind}")
     if kind == "pipeline":
         return PipelineModel.load(f"{path}/{kind}")
     raise ValueError(f"unknown model kind {kind!r} in {path}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import metrics as M
 from cohortspark.operators import models as ML
+from cohortspark.operators.network import NeuralClassifier
 from cohortspark.plans import cohort as CP
 from cohortspark.plans import models as MP
 from cohortspark.sources.text_files import read_csv
@@ -50,7 +51,7 @@ def test_importance_ranks_the_signal_first(planted):
 
 def test_neural_network_learns_the_rule(planted):
     train, test = planted
-    pred = ML.fit_and_predict(lambda n: ML.neural_pipeline(FEATURES, hidden=(8,), max_iter=100), train, test)
+    pred = ML.fit_and_predict(lambda n: NeuralClassifier(FEATURES, hidden=8), train, test)
     assert _accuracy(pred) > 0.9
     assert pred.where((F.col("y_prob") < 0) | (F.col("y_prob") > 1)).count() == 0
 

@@ -8,7 +8,7 @@ join is admission-to-admission.  Dates are calendar days throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes
@@ -156,6 +156,20 @@ def onset_follow_up(onset: DataFrame, last: DataFrame) -> DataFrame:
                     F.datediff("last_date", "onset_date").alias("gap_days")))
 
 
+def survival_curve(observed: DataFrame, group: str) -> DataFrame:
+    """Kaplan-Meier estimate per value of ``group``: ``(group, days, at_risk, deaths, survival)``.
+
+    ``observed`` has ``group``, ``days`` (time to death or to the last observation) and ``died``.  Rows with null or
+    negative ``days`` are left out; those last observed on a day count as at risk on it.  Patients become one row per
+    group and day first, so the running figures range over days only.
+    """
+    daily = observed.where("days >= 0").groupBy(group, "days").agg(F.count("*").alias("n"), F.count_if("died").alias("deaths"))
+    by_day = Window.partitionBy(group).orderBy("days")
+    left = daily.withColumn("at_risk", F.sum("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    return left.where("deaths > 0").select(
+        group, "days", "at_risk", "deaths", F.product(1 - F.col("deaths") / F.col("at_risk")).over(by_day).alias("survival"))
+
+
 def distinct_patients(df: DataFrame, step: str, key: str = "subject_id") -> DataFrame:
     """``(step, n)`` with the number of distinct non-null patients in ``df``."""
     return df.where(F.col(key).isNotNull()).agg(F.count_distinct(key).alias("n")).select(

@@ -141,6 +141,22 @@ def term_counts_from_totals(totals: DataFrame, vocab: DataFrame, max_terms: int
     return totals.join(small_side(vocab.select("term"), max_terms), "term").select("subject_id", "term", "n")
 
 
+def screen_terms(totals: DataFrame, vocab: DataFrame, patients: DataFrame, max_terms: int | None = None) -> DataFrame:
+    """How many cases and other patients use each vocabulary term at least once, and how far the two differ.
+
+    ``totals`` comes from :func:`patient_term_totals`; ``patients`` has one row ``(subject_id, angus)`` per patient with
+    notes.  The log odds ratio adds one half to each count, so it is finite for terms that one side never uses.
+    """
+    case = F.col("angus") == 1
+    cases, others = patients.agg(F.count_if(case), F.count_if(~case)).first()
+    found = (term_counts_from_totals(totals, vocab, max_terms).join(patients, "subject_id").groupBy("term")
+             .agg(F.count_if(case).alias("case_patients"), F.count_if(~case).alias("other_patients")))
+    a, c = F.col("case_patients"), F.col("other_patients")
+    odds = (a + 0.5) * (others - c + 0.5) / ((cases - a + 0.5) * (c + 0.5))
+    return found.select("*", F.try_divide(a, F.lit(cases)).alias("case_share"), F.try_divide(c, F.lit(others)).alias("other_share"),
+                        F.log(odds).alias("log_odds_ratio"))
+
+
 def note_volume(eligible: DataFrame, cohort: DataFrame | None = None, words=codes.NOTE_STOP_WORDS) -> DataFrame:
     """Per label: patients, notes and kept tokens of eligible notes with text.
 

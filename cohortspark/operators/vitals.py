@@ -5,8 +5,8 @@ share of it.  All statistics therefore start from a *value histogram*: rows
 are reduced to ``(subject_id, vital, day, value) -> rows`` with map-side
 partial aggregation, which spreads a heavy patient over many tasks and
 collapses repeated readings.  Windows, means, sample deviations and exact
-medians (``percentile`` with a frequency column) are then computed from the
-histogram, so no task ever holds a patient's raw rows.
+medians (the values at which running row counts pass the middle) are then
+computed from the histogram, so no task ever holds a patient's raw rows.
 """
 
 from __future__ import annotations
@@ -76,18 +76,26 @@ def _weighted_stats(hist: DataFrame, keys: list[str], with_max: bool = False) ->
     tasks, and an upstream join on the patient alone may be split by adaptive
     skew handling; a group holds at most its distinct (day, value) pairs,
     however many rows it has.
+
+    The median comes from a running count over the sorted values.  Sorting
+    and windows spill to disk, so memory stays bounded for any number of
+    distinct values.
     """
     v, n = F.col("value"), F.col("rows")
     group = Window.partitionBy(*keys)
-    nv_over = F.sum(F.when(v.isNotNull(), n)).over(group)
-    spread = hist.repartition(*keys)
-    centred = spread.withColumn("_mean", F.try_divide(F.sum(v * n).over(group), nv_over))
     nv = F.sum(F.when(v.isNotNull(), n))
+    ranked = hist.repartition(*keys).withColumn(
+        "_upto", nv.over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    centred = ranked.withColumns({"_all": nv.over(group), "_mean": F.try_divide(F.sum(v * n).over(group), nv.over(group))})
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_upto") - n < rank) & (rank <= F.col("_upto")), v))
+    middle = value_at(F.floor((F.col("_all") + 1) / 2)), value_at(F.floor(F.col("_all") / 2) + 1)
     ss = F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean")))
     out = [
         F.sum(n).cast("bigint").alias("len"),
         F.try_divide(F.sum(v * n), nv).alias("mean"),
-        F.percentile(v, F.lit(0.5), n).alias("median"),
+        (0.5 * middle[0] + 0.5 * middle[1]).alias("median"),
         F.when(nv >= 2, F.sqrt(ss / (nv - 1))).alias("std"),
     ]
     if with_max:
@@ -203,6 +211,25 @@ def vital_profile(chartevents: DataFrame, anchors: DataFrame, lo: int = 0, hi: i
                  (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean_value")))
 
 
+def daily_sequences(chartevents: DataFrame, anchors: DataFrame, days: int = 32, items=None) -> DataFrame:
+    """Each anchored patient's vital signs day by day: ``subject_id, day, angus`` and per vital its mean and count.
+
+    ``day`` counts back from the anchor day, from 0 to ``days - 1``, and every patient has all of them.  A day without
+    readings repeats the mean of the closest earlier day that has some, or 0.
+    """
+    vitals = sorted(items or codes.VITAL_ITEMS)
+    placed = anchors.where(F.col("lastDay").isNotNull())
+    read = (anchored_histogram(value_histogram(chartevents, items), placed)
+            .where(F.col("offset").between(0, days - 1) & F.col("value").isNotNull())
+            .groupBy("subject_id", F.col("offset").alias("day")).pivot("vital", vitals)
+            .agg((F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean"), F.sum("rows").alias("n")))
+    all_days = placed.select("subject_id", "angus", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day"))
+    so_far = Window.partitionBy("subject_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = [c for v in vitals for c in (F.coalesce(F.last(f"{v}_mean", ignorenulls=True).over(so_far), F.lit(0.0)).alias(v),
+                                           F.coalesce(f"{v}_n", F.lit(0)).alias(f"{v}_n"))]
+    return all_days.join(read, ["subject_id", "day"], "left").select("subject_id", "day", "angus", *columns)
+
+
 def approx_medians(chartevents: DataFrame, accuracy: int = 10000, items=None) -> DataFrame:
     """Approximate median per patient and vital from a mergeable quantile sketch.
 

@@ -142,6 +142,15 @@ def onset_to_last_activity_gap(spark: SparkSession, root: str) -> DataFrame:
     return C.onset_follow_up(onset_table(spark, root), last_activity_table(spark, root))
 
 
+def onset_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long sepsis cases survive after onset, by age group; those not known to have died count while observed."""
+    cases = onset_table(spark, root).join(Tables(spark, root).patients.select("subject_id", "age_group", "dod"), "subject_id", "left")
+    end = F.coalesce(F.to_date("dod"), F.col("last_date"))
+    observed = cases.join(last_activity_table(spark, root), "subject_id", "left").select(
+        "age_group", F.datediff(end, "onset_date").alias("days"), F.col("dod").isNotNull().alias("died"))
+    return C.survival_curve(observed, "age_group")
+
+
 def anchor_days(spark: SparkSession, root: str) -> DataFrame:
     """Anchor day of each cohort patient for the vital windows."""
     return C.anchor_days(cohort_table(spark, root))
@@ -228,6 +237,18 @@ SELECT o.subject_id, o.onset_date, l.last_date, CAST(l.last_date - o.onset_date
 FROM ({SEPSIS_ONSET_SQL}) o LEFT JOIN ({LAST_ACTIVITY_SQL}) l USING (subject_id)
 """
 
+ONSET_SURVIVAL_SQL = f"""
+WITH f AS (
+  SELECT p.age_group, p.dod IS NOT NULL AS died,
+    CAST(coalesce(CAST(p.dod AS DATE), l.last_date) - o.onset_date AS INTEGER) AS days
+  FROM ({SEPSIS_ONSET_SQL}) o LEFT JOIN patients p USING (subject_id) LEFT JOIN ({LAST_ACTIVITY_SQL}) l USING (subject_id)),
+d AS (SELECT age_group, days, count(*) AS n, count(*) FILTER (died) AS deaths FROM f WHERE days >= 0 GROUP BY ALL),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY age_group ORDER BY days DESC) AS BIGINT) AS at_risk FROM d)
+SELECT age_group, days, at_risk, deaths,
+  product(1 - deaths / at_risk) OVER (PARTITION BY age_group ORDER BY days) AS survival
+FROM r WHERE deaths > 0
+"""
+
 COHORT_ATTRITION_SQL = f"""
 WITH cohort AS ({SEPSIS_COHORT_SQL})
 SELECT 'patients' AS step, CAST(count(DISTINCT subject_id) AS BIGINT) AS n FROM patients

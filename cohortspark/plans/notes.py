@@ -70,6 +70,15 @@ def note_volume_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return N.note_volume(eligible)
 
 
+def note_term_screening(spark: SparkSession, root: str) -> DataFrame:
+    """The words of patients' notes that tell sepsis cases from other patients."""
+    cohort = materialize(spark, cohort_table(spark, root), "cohort")
+    tokens = materialize(spark, _note_tokens(spark, root, cohort).select("subject_id", "tokens"), "note_tokens")
+    totals = materialize(spark, N.patient_term_totals(tokens), "term_totals")
+    patients = cohort.select("subject_id", "angus").join(tokens, "subject_id", "left_semi")
+    return N.screen_terms(totals, N.vocabulary_from_totals(totals, VOCABULARY_SIZE), patients, VOCABULARY_SIZE)
+
+
 def _term_vectors(spark: SparkSession, root: str, vocab_size: int = VOCABULARY_SIZE,
                   cohort: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The vocabulary and every patient's term counts over it, both written once for several readers."""
@@ -173,6 +182,17 @@ FROM (SELECT subject_id, unnest(tokens) AS term FROM ({_TOKENS_SQL}) t) u
 WHERE term IN (SELECT term FROM ({NOTE_VOCABULARY_SQL}) v) GROUP BY subject_id, term
 """
 
+NOTE_TERM_SCREENING_SQL = f"""
+WITH t AS (SELECT subject_id, c.angus, tokens FROM ({_TOKENS_SQL}) k JOIN ({SEPSIS_COHORT_SQL}) c USING (subject_id)),
+s AS (SELECT count(*) FILTER (angus = 1) AS cases, count(*) FILTER (angus = 0) AS others FROM t),
+u AS (SELECT DISTINCT * FROM (SELECT subject_id, angus, unnest(tokens) AS term FROM t) x),
+n AS (SELECT term, count(*) FILTER (angus = 1) AS a, count(*) FILTER (angus = 0) AS c FROM u
+      WHERE term IN (SELECT term FROM ({NOTE_VOCABULARY_SQL}) v) GROUP BY term)
+SELECT term, a AS case_patients, c AS other_patients, a / nullif(cases, 0) AS case_share, c / nullif(others, 0) AS other_share,
+  ln((a + 0.5) * (others - c + 0.5) / ((cases - a + 0.5) * (c + 0.5))) AS log_odds_ratio
+FROM n, s
+"""
+
 NOTE_VOLUME_BY_COHORT_SQL = f"""
 WITH e AS (SELECT * FROM ({ELIGIBLE_NOTES_SQL}) x WHERE text IS NOT NULL),
 c AS ({SEPSIS_COHORT_SQL}),

@@ -45,6 +45,11 @@ def cohort_vital_profile(spark: SparkSession, root: str) -> DataFrame:
     return V.vital_profile(Tables(spark, root).chartevents, _anchors(spark, root))
 
 
+def daily_vital_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Vital signs of each cohort patient day by day over the month up to the anchor day, as input for sequence models."""
+    return V.daily_sequences(Tables(spark, root).chartevents, _anchors(spark, root))
+
+
 def approx_vital_medians(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median per patient and vital, with memory bounded per group."""
     return V.approx_medians(Tables(spark, root).chartevents)
@@ -118,6 +123,20 @@ FROM ({_VITALS_SQL}) v JOIN ({ANCHOR_DAYS_SQL}) a ON a.subject_id = v.subject_id
 WHERE a.lastDay - v.day BETWEEN 0 AND 31 AND x IS NOT NULL GROUP BY a.angus, v.vital
 """
 
+_DAILY = {v: f"max(CASE WHEN vital = '{v}' THEN mean END) AS {v}, coalesce(max(CASE WHEN vital = '{v}' THEN n END), 0) AS {v}_n"
+          for v in sorted(V.codes.VITAL_NAMES)}
+
+DAILY_VITAL_SEQUENCES_SQL = f"""
+WITH a AS (SELECT * FROM ({ANCHOR_DAYS_SQL}) x WHERE lastDay IS NOT NULL),
+r AS (SELECT a.subject_id, a.lastDay - v.day AS day, vital, avg(x) AS mean, count(*) AS n
+      FROM ({_VITALS_SQL}) v JOIN a ON a.subject_id = v.subject_id WHERE x IS NOT NULL GROUP BY ALL),
+g AS (SELECT a.subject_id, CAST(d.day AS INTEGER) AS day, a.angus, {", ".join(_DAILY.values())}
+      FROM a CROSS JOIN range(32) d(day) LEFT JOIN r ON r.subject_id = a.subject_id AND r.day = d.day GROUP BY ALL)
+SELECT subject_id, day, angus,
+  {", ".join(f"coalesce(last_value({v} IGNORE NULLS) OVER w, 0.0) AS {v}, {v}_n" for v in _DAILY)}
+FROM g WINDOW w AS (PARTITION BY subject_id ORDER BY day DESC ROWS UNBOUNDED PRECEDING)
+"""
+
 CHARTEVENTS_QUARANTINE_SQL = """
 SELECT c.*, CASE WHEN c.charttime IS NULL THEN 'no_charttime' WHEN c.error = 1 THEN 'error_flag'
   ELSE 'unknown_item' END AS reason

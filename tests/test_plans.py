@@ -66,6 +66,6 @@ def test_window_statistics_share_one_shuffle(spark, data_dir):
     tree = plan.split("\n\n")[0]
     # Between the window and the final aggregate there is no further exchange.
     lines = tree.splitlines()
-    agg = next(i for i, line in enumerate(lines) if "ObjectHashAggregate" in line)
+    agg = next(i for i, line in enumerate(lines) if "HashAggregate" in line)
     window = next(i for i, line in enumerate(lines) if "Window" in line)
     assert not any("Exchange" in line for line in lines[agg:window])

@@ -20,6 +20,7 @@ CASES = [
     (cohort.cohort_attrition, cohort.COHORT_ATTRITION_SQL),
     (cohort.onset_to_last_activity_gap, cohort.ONSET_TO_LAST_ACTIVITY_GAP_SQL),
     (cohort.anchor_days, cohort.ANCHOR_DAYS_SQL),
+    (cohort.onset_survival, cohort.ONSET_SURVIVAL_SQL),
     (exchange.notes_csv_roundtrip, exchange.NOTES_CSV_ROUNDTRIP_SQL),
     (exchange.admission_date_parse, exchange.ADMISSION_DATE_PARSE_SQL),
     (vitals.chartevents_quarantine, vitals.CHARTEVENTS_QUARANTINE_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (vitals.history_vitals, vitals.WINDOW_VITALS_SQL["history"]),
     (vitals.history_vitals_cutoff, vitals.WINDOW_VITALS_SQL["history_cutoff"]),
     (vitals.cohort_vital_profile, vitals.COHORT_VITAL_PROFILE_SQL),
+    (vitals.daily_vital_sequences, vitals.DAILY_VITAL_SEQUENCES_SQL),
     (vitals.vital_feature_matrix, vitals.VITAL_FEATURE_MATRIX_SQL),
     (models.feature_screening, models.FEATURE_SCREENING_SQL),
     (notes.eligible_notes, notes.ELIGIBLE_NOTES_SQL),
@@ -39,6 +41,7 @@ CASES = [
     (notes.patient_note_tokens, notes.PATIENT_NOTE_TOKENS_SQL),
     (notes.note_vocabulary, notes.NOTE_VOCABULARY_SQL),
     (notes.patient_term_counts, notes.PATIENT_TERM_COUNTS_SQL),
+    (notes.note_term_screening, notes.NOTE_TERM_SCREENING_SQL),
     (notes.note_volume_by_cohort, notes.NOTE_VOLUME_BY_COHORT_SQL),
     (phenotype.diabetes_phenotype, phenotype.DIABETES_PHENOTYPE_SQL),
     (phenotype.diabetes_phenotype_strict, phenotype.DIABETES_PHENOTYPE_STRICT_SQL),

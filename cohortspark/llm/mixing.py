@@ -14,6 +14,7 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_SLOTS = 65_536
 DOCS_PER_BUCKET = 2_000
+MAX_TASKS = 2_000
 #: Primes that multiply a block's place; one that does not divide the number of blocks permutes them.
 STRIDES = (33_554_393, 33_554_467)
 
@@ -59,40 +60,36 @@ def _packed(sized: DataFrame) -> DataFrame:
     return rows.join(offset, ["place", "bucket"]).withColumn("start", F.col("start") + F.col("offset")).drop("offset")
 
 
-def _draws(sources: DataFrame, seed: int) -> DataFrame:
-    """How often the mix takes each block: ``place, block, uses``.
+def _drawn_blocks(sources: DataFrame, seed: int) -> DataFrame:
+    """The mix as blocks: ``shard, slot, place, block``, with slots from 0 in every output shard.
 
     Every output shard draws how many of its slots each source fills.  The draws are multinomial given the
-    sources' totals, which are fixed in advance so that each source comes to its target.  A source's slots are
-    numbered through all shards, and slot number n takes the block at place n of a permutation, begun
-    anew (with another shift) after every pass over the blocks.
+    sources' totals, which are fixed in advance so that each source comes to its target.  A shard takes the next
+    blocks of a source's permutation, which begins anew (with another shift) after every pass over the blocks,
+    and holds the blocks of its sources in hashed order.
     """
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     slots = F.least(MAX_REPEATS * F.col("blocks"), F.round(F.col("target") * F.col("blocks") / F.col("source_size"))).cast("long")
     sources = sources.where("source_size > 0").withColumn("blocks", blocks).withColumn("slots", slots)
-    shards = F.expr(f"{sources.agg(F.coalesce(F.sum('slots'), F.lit(0))).first()[0]} div {SHARD_SLOTS} + 1")
-    chunk = sources.where("slots > 0").select("place", "slots", F.explode(F.expr(f"sequence(0, (slots - 1) div {SHARD_SLOTS})")).alias("chunk"))
-    drawn = chunk.repartition("place", "chunk").select("place", F.explode(F.expr(
+    shards = sources.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0] // SHARD_SLOTS + 1
+    tasks = min(shards, MAX_TASKS)  # given as a number, since few short rows here become many
+    chunk = sources.where("slots > 0").select("place", "blocks", "slots", F.explode(F.expr(f"sequence(0, (slots - 1) div {SHARD_SLOTS})")).alias("chunk"))
+    drawn = chunk.repartition(tasks, "place", "chunk").select("place", "blocks", F.explode(F.expr(
         f"sequence(chunk * {SHARD_SLOTS}, least(slots, (chunk + 1) * {SHARD_SLOTS}) - 1)")).alias("n"))
-    shard = F.pmod(F.xxhash64("place", "n", F.lit(seed)), shards).alias("shard")
-    counts = drawn.groupBy("place", shard).agg(F.count("*").alias("count"))
+    shard = F.pmod(F.xxhash64("place", "n", F.lit(seed)), F.lit(shards)).alias("shard")
+    counts = drawn.groupBy("place", "blocks", shard).agg(F.count("*").alias("count"))
     before = W.partitionBy("place").orderBy("shard").rowsBetween(W.unboundedPreceding, -1)
     counts = counts.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    slot = counts.select("place", F.explode(F.expr("sequence(first, first + count - 1)")).alias("n"))
-    slot = slot.join(sources.select("place", "blocks"), "place")
+    taken = counts.repartition(tasks, "shard").select("shard", "place", "blocks", F.explode(F.expr("sequence(first, first + count - 1)")).alias("n"))
     stride = F.when(F.col("blocks") % STRIDES[0] != 0, STRIDES[0]).otherwise(STRIDES[1]) % F.col("blocks")
     shift = F.pmod(F.xxhash64("place", F.expr("n div blocks"), F.lit(seed)), "blocks")
     block = (F.col("n") % F.col("blocks") * stride + shift) % F.col("blocks")
-    return slot.groupBy("place", block.alias("block")).agg(F.count("*").alias("uses"))
+    slot = F.row_number().over(W.partitionBy("shard").orderBy(F.xxhash64("n", "place", F.lit(seed)), "place", "n")) - 1
+    return taken.select("shard", slot.alias("slot"), "place", block.alias("block"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """How many words of each document a mix of all sources takes.
-
-    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.  Returns one row per input row:
-    ``doc_id, size, source_size, target, taken``.  ``taken`` counts repeats, is at most three times ``size``, and is
-    the same in every run.  Texts without words have size and ``taken`` 0.
-    """
+def _parts(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sources' targets, the blocks of the mix, and the part of each block that lies in each document."""
     spark = docs.sparkSession
     sized = materialize(spark, docs.select(F.col("doc_id").cast("long"), "source", word_count().alias("size")), "sizes")
     sources = materialize(spark, source_targets(sized), "targets")
@@ -100,11 +97,35 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     packed = _packed(sized.join(named, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "place", "size"))
     part = packed.withColumn("block", F.explode_outer(F.expr(
         f"if(size > 0, sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS}), null)")))
-    words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
-             - F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS))
-    taken = part.join(_draws(sources, seed), ["place", "block"], "left").groupBy("place", "bucket", "row", "doc_id", "size").agg(
-        F.coalesce(F.sum(words * F.coalesce("uses", F.lit(0))), F.lit(0)).alias("taken"))
-    return taken.join(sources, "place").select("doc_id", "size", "source_size", "target", "taken")
+    begin = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
+    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    return sources, _drawn_blocks(sources, seed), part.withColumn("first_word", begin - F.col("start")).withColumn("n_words", end - begin)
+
+
+def mix_shards(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix of all sources, dealt over output shards: which words of which documents stand in every slot.
+
+    Returns ``shard, slot, source, block, doc_id, first_word, n_words``.  A slot holds one block of a source, with a
+    row for each document that the block touches; ``first_word`` counts from 0 in the document.
+    """
+    sources, blocks, parts = _parts(docs, seed)
+    rows = blocks.join(parts, ["place", "block"]).join(sources.select("place", "source"), "place")
+    return rows.select("shard", "slot", "source", "block", "doc_id", "first_word", "n_words")
+
+
+def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """How many words of each document a mix of all sources takes, summed over the blocks in its shards.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.  Returns one row per input row:
+    ``doc_id, size, source_size, target, taken, first_shard``.  ``taken`` counts repeats, is at most three times
+    ``size``, and is the same in every run.  ``first_shard`` is the lowest shard of `mix_shards` with words of the
+    document, null if there is none.  Texts without words have size and ``taken`` 0.
+    """
+    sources, blocks, parts = _parts(docs, seed)
+    uses = blocks.groupBy("place", "block").agg(F.count("*").alias("uses"), F.min("shard").alias("shard"))
+    taken = parts.join(uses, ["place", "block"], "left").groupBy("place", "bucket", "row", "doc_id", "size").agg(
+        F.coalesce(F.sum(F.col("n_words") * F.col("uses")), F.lit(0)).alias("taken"), F.min("shard").alias("first_shard"))
+    return taken.join(sources, "place").select("doc_id", "size", "source_size", "target", "taken", "first_shard")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,6 +156,29 @@ def test_mix_comes_to_its_targets(spark):
     assert (abs(by["taken"] - by["target"]) <= 0.01 * by["target"] + 64).all()
 
 
+def test_mix_takes_the_words_in_its_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 64)
+    rng = random.Random(3)
+    texts = ["", *(" ".join(["w"] * rng.randrange(1, 300)) for _ in range(200))]
+    docs = make(spark, texts, [rng.choice(["a", "a", "a", "b", None]) for _ in texts])
+    rows = mixing.mix_shards(docs).collect()
+    slots, words, first = {}, Counter(), {}
+    for r in rows:
+        slots.setdefault(r["shard"], {}).setdefault(r["slot"], []).append(r)
+        words.update((r["doc_id"], w) for w in range(r["first_word"], r["first_word"] + r["n_words"]))
+        first[r["doc_id"]] = min(r["shard"], first.get(r["doc_id"], r["shard"]))
+    assert len(slots) > 5 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    for parts in (p for s in slots.values() for p in s.values()):
+        assert len({(p["source"], p["block"]) for p in parts}) == 1 and 0 < sum(p["n_words"] for p in parts) <= mixing.BLOCK_WORDS
+    assert len({tuple(sorted(Counter(p[0]["source"] or "~" for p in s.values()).items())) for s in slots.values()}) > 1  # shares are drawn
+    assert max(words.values()) <= 3 and all(w < len(texts[d].split()) for d, w in words)
+    taken = Counter()
+    for (doc, _), n in words.items():
+        taken[doc] += n
+    for r in mixing.mix_sources(docs).collect():
+        assert (r["taken"], r["first_shard"]) == (taken[r["doc_id"]], first.get(r["doc_id"]))
+
+
 def test_mix_of_odd_tables(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = make(spark, [None, ""])

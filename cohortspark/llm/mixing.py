@@ -109,7 +109,8 @@ def mix_shards(docs: DataFrame, seed: int = 0) -> DataFrame:
     row for each document that the block touches; ``first_word`` counts from 0 in the document.
     """
     sources, blocks, parts = _parts(docs, seed)
-    rows = blocks.join(parts, ["place", "block"]).join(sources.select("place", "source"), "place")
+    # Spark takes generated rows for few, and would send them all to the driver to broadcast them.
+    rows = blocks.join(parts.hint("merge"), ["place", "block"]).join(sources.select("place", "source"), "place")
     return rows.select("shard", "slot", "source", "block", "doc_id", "first_word", "n_words")
 
 
@@ -123,7 +124,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """
     sources, blocks, parts = _parts(docs, seed)
     uses = blocks.groupBy("place", "block").agg(F.count("*").alias("uses"), F.min("shard").alias("shard"))
-    taken = parts.join(uses, ["place", "block"], "left").groupBy("place", "bucket", "row", "doc_id", "size").agg(
+    taken = parts.join(uses.hint("merge"), ["place", "block"], "left").groupBy("place", "bucket", "row", "doc_id", "size").agg(
         F.coalesce(F.sum(F.col("n_words") * F.col("uses")), F.lit(0)).alias("taken"), F.min("shard").alias("first_shard"))
     return taken.join(sources, "place").select("doc_id", "size", "source_size", "target", "taken", "first_shard")
 

@@ -179,6 +179,14 @@ def test_mix_takes_the_words_in_its_shards(spark, monkeypatch):
         assert (r["taken"], r["first_shard"]) == (taken[r["doc_id"]], first.get(r["doc_id"]))
 
 
+def test_mix_broadcasts_no_table_that_grows_with_the_documents(spark):
+    docs = make(spark, ["some words"] * 20)
+    for found, joins in ((mixing.mix_sources(docs), 1), (mixing.mix_shards(docs), 1)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin [place") + plan.count("SortMergeJoin [coalesce") >= joins
+        assert not re.search(r"BroadcastHashJoin \[[^]]*block", plan)
+
+
 def test_mix_of_odd_tables(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = make(spark, [None, ""])

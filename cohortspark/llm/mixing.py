@@ -139,5 +139,5 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     luck = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_003)) / 1_000_003
     copies = mix_sources(docs, seed).withColumnRenamed("doc_id", "id").groupBy("id").agg(F.max(share).alias("share"))
     copies = copies.select("id", (F.floor("share") + (luck < F.col("share") % 1).cast("int")).cast("int").alias("copies"))
-    rows = docs.select(whole_row(docs)).join(copies.where("copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    rows = docs.select(whole_row(docs)).join(copies.where("copies > 0").hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("id")))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -181,7 +181,7 @@ def test_mix_takes_the_words_in_its_shards(spark, monkeypatch):
 
 def test_mix_broadcasts_no_table_that_grows_with_the_documents(spark):
     docs = make(spark, ["some words"] * 20)
-    for found, joins in ((mixing.mix_sources(docs), 1), (mixing.mix_shards(docs), 1)):
+    for found, joins in ((mixing.mix_sources(docs), 1), (mixing.mix_shards(docs), 1), (mixing.mixed_documents(docs), 2)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("SortMergeJoin [place") + plan.count("SortMergeJoin [coalesce") >= joins
         assert not re.search(r"BroadcastHashJoin \[[^]]*block", plan)

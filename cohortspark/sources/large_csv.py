@@ -20,23 +20,30 @@ PIECE = ["file", "start"]
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of CSV files as ``record, first``: their whole text, and whether they are a file's first.
 
-    A file's pieces are what one task scans of it (``spark.sql.files.maxPartitionBytes``).  Records inside a piece are
-    put together there.  At most two parts of a piece belong to records that cross its borders, and only these are joined
-    with parts of other pieces.  Quotes must be doubled inside fields and enclose any field that holds one.
+    A file's pieces are what one task scans of it (``spark.sql.files.maxPartitionBytes``).  Only pieces with line breaks
+    inside fields are shuffled, put together and written again.  At most two parts of such a piece belong to records
+    that cross its borders, and only these are joined with parts of other pieces.  Quotes must be doubled inside fields
+    and enclose any field that holds one.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), "value",
         (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
     earlier = W.partitionBy("file").orderBy("start").rowsBetween(W.unboundedPreceding, -1)
-    inside = lines.groupBy(*PIECE).agg(F.sum("quotes").alias("total")).select(
-        *PIECE, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    before = F.coalesce(F.sum("total").over(earlier), F.lit(0))
+    inside = materialize(spark, lines.groupBy(*PIECE).agg(
+        F.sum("quotes").alias("total"), F.max(F.col("quotes") % 2).alias("odd_lines"), F.min("line").alias("top")).select(
+        *PIECE, "top", before.alias("before"), ((before % 2 == 0) & (F.col("odd_lines") == 0)).alias("plain")), "pieces")
+    # no field of a plain piece holds a line break, so its lines are its records and need no sorting
+    plain = lines.join(F.broadcast(inside.where("plain")), PIECE).select(
+        F.col("value").alias("record"), ((F.col("start") == 0) & (F.col("line") == F.col("top"))).alias("first"))
 
     order = W.partitionBy(*PIECE).orderBy("line")
     own = F.sum("quotes").over(order.rowsBetween(W.unboundedPreceding, -1))
     begins = (F.col("before") + F.coalesce(own, F.lit(0))) % 2 == 0
-    placed = lines.join(inside, PIECE).select(*PIECE, "line", "value", "quotes", F.when(begins, F.col("line")).alias("begin"),
-                                              (own.isNull() & (F.col("start") == 0)).alias("first"))
+    placed = lines.join(F.broadcast(inside.where("not plain")), PIECE).select(
+        *PIECE, "line", "value", "quotes", F.when(begins, F.col("line")).alias("begin"),
+        (own.isNull() & (F.col("start") == 0)).alias("first"))
     placed = placed.withColumn("begin", F.max("begin").over(order.rowsBetween(W.unboundedPreceding, 0)))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "value"))), lambda r: r["value"]), "\n")
     parts = materialize(spark, placed.groupBy(*PIECE, "begin").agg(
@@ -49,7 +56,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     joined = crossing.groupBy("file", "number").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", F.coalesce("begin", F.lit(-1)).alias("begin"), "record"))),
                                  lambda r: r["record"]), "\n").alias("record"), F.max("first").alias("first"))
-    return parts.where(whole).select("record", "first").union(joined.select("record", "first"))
+    return plain.union(parts.where(whole).select("record", "first")).union(joined.select("record", "first"))
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

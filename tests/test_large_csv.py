@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from cohortspark.session import materialize
+from cohortspark.sources import large_csv
 from cohortspark.sources.large_csv import csv_records, read_large_csv
 from cohortspark.sources.tables import SCHEMAS, read_table
 from cohortspark.sources.text_files import write_csv
@@ -49,6 +51,22 @@ def test_line_ends_and_missing_last_break(spark, tmp_path, small_pieces):
         read_large_csv(spark, str(path), schema).collect()
 
 
+def test_only_pieces_with_breaks_inside_fields_are_put_together(spark, tmp_path, small_pieces, monkeypatch):
+    written = {}
+
+    def noted(spark, df, label):
+        written[label] = materialize(spark, df, label)
+        return written[label]
+
+    monkeypatch.setattr(large_csv, "materialize", noted)
+    path = tmp_path / "mostly_plain.csv"
+    rows = [(i, 'two\nlines, "quoted"' if i == 250 else f"{i}, plain") for i in range(500)]
+    path.write_text("a,b\n" + "".join('%d,"%s"\n' % (i, t.replace('"', '""')) for i, t in rows))
+    schema = spark.createDataFrame([], "a int, b string").schema
+    assert sorted(map(tuple, read_large_csv(spark, str(path), schema).collect())) == rows
+    assert 0 < written["records"].count() < 60
+
+
 def test_notes_in_one_file_equal_the_table(spark, tmp_path, data_dir):
     notes = read_table(spark, f"{data_dir}/sf0.001", "noteevents")
     path = str(tmp_path / "notes.csv")

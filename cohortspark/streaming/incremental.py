@@ -27,14 +27,16 @@ from ..operators.vitals import clean_value
 from ..sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+BATCH_BYTES = 1 << 30
 
 
-def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An append stream of the Parquet files arriving in ``path``, typed as ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+def file_stream(spark: SparkSession, path: str, table: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An append stream of the Parquet files arriving in ``path``, typed as ``table``.
+
+    A micro-batch takes files of up to ``max_bytes`` together, one at least.  Every batch saves the state of all partitions, so
+    their number should follow from the volume that arrives and not from how many files hold it.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", str(max_bytes)).parquet(path)
 
 
 def batch_partition_writer(sink: str):

@@ -90,3 +90,16 @@ def test_onset_moves_earlier_when_codes_arrive(spark, tmp_path):
         q.awaitTermination()
         dates.append([(r.subject_id, r.onset_date) for r in S.read_onset(spark, sink).collect()])
     assert dates == [[(1, dt.date(2101, 5, 1))], [(1, dt.date(2101, 2, 1))]]
+
+
+def test_batches_follow_the_volume_and_not_the_number_of_files(spark, tmp_path):
+    incoming = str(tmp_path / "in")
+    table(spark, "chartevents", FIRST + SECOND).repartition(6).write.parquet(incoming)
+
+    def batches(name, **limit):
+        query = S.start_daily_vital_stats(S.file_stream(spark, incoming, "chartevents", **limit), str(tmp_path / name), str(tmp_path / f"{name}_ckpt"))
+        query.awaitTermination()
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    assert batches("all") == 1
+    assert batches("single", max_bytes=1) > 1

@@ -59,16 +59,18 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return plain.union(parts.where(whole).select("record", "first")).union(joined.select("record", "first"))
 
 
-def read_large_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header as :func:`read_csv` does, but share each file among many tasks.
+def read_large_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """Read CSV files as :func:`read_csv` does, but share each file among many tasks.
 
     The header names the columns, in any order; columns that ``schema`` doesn't name are left out, and one that the header
-    lacks is an error.  Empty lines between records are skipped.  A record that doesn't fit the schema stops the job.
+    lacks is an error.  Without ``header`` the schema applies by position.  Empty lines between records are skipped.  A record
+    that doesn't fit the schema stops the job.
     """
     types = {f.name: f.dataType for f in schema}
-    header = read_csv(spark, path).columns
-    given = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    names = read_csv(spark, path).columns if header else schema.names
+    given = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names])
+    records = csv_records(spark, path)
     record = F.regexp_replace("record", r"\r\z", "")
-    rows = csv_records(spark, path).where(~F.col("first")).select(record.alias("record")).where("record != ''")
+    rows = (records.where(~F.col("first")) if header else records).select(record.alias("record")).where("record != ''")
     parsed = F.from_csv("record", given.toDDL(), READ_OPTIONS | {"multiLine": "true", "mode": "FAILFAST"})
     return rows.select(parsed.alias("r")).select(*(F.col(f"r.`{f.name}`") for f in schema))

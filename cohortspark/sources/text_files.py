@@ -9,6 +9,11 @@ way is not split, so large files go through :mod:`large_csv`.
 
 from __future__ import annotations
 
+import os
+import re
+import shutil
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,13 +40,48 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
               single_file: bool = False) -> None:
     """Write ``df`` as CSV part files (or one file when ``single_file``).
 
-    ``single_file`` repartitions to one task only at the write, so the work
-    above it stays parallel; use it for patient-sized results.
+    The single file is written by many tasks, each at its own place in it.  That takes a shared file system; in other
+    stores, and with a header or a ``mode`` that keeps earlier files, one task writes all rows.
     """
-    out = df.repartition(1) if single_file else df
+    shared = single_file and not header and mode == "overwrite" and _on_file_system(df.sparkSession, path)
+    out = df.repartition(1) if single_file and not shared else df
     # An empty string is written as a quoted empty field; null as nothing.
     (out.write.mode(mode).options(**_COMMON).option("emptyValue", '""').option("header", str(header).lower())
         .option("quoteAll", "false").csv(path))
+    if shared:
+        _join_parts(df.sparkSession, path)
+
+
+def _on_file_system(spark: SparkSession, path: str) -> bool:
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return (urlsplit(path).scheme or urlsplit(default).scheme) == "file"
+
+
+def _join_parts(spark: SparkSession, path: str) -> None:
+    """Put the part files just written to ``path`` into one; every task copies whole parts to their places."""
+    listed = spark.read.format("binaryFile").load(path).select("path", "length").orderBy("path").collect()
+    parts = [(re.sub("^file:/+", "/", file), length) for file, length in listed]
+    if len(parts) < 2:
+        return
+    target = os.path.join(os.path.dirname(parts[0][0]), "part-00000.csv")
+    places, size = [], 0
+    for part, length in parts:
+        places.append((part, size))
+        size += length
+    with open(target, "wb") as whole:
+        whole.truncate(size)
+
+    def copy(place: tuple[str, int]) -> None:
+        with open(place[0], "rb") as part, open(target, "r+b") as whole:
+            whole.seek(place[1])
+            shutil.copyfileobj(part, whole, 1 << 20)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    for part, _ in parts:
+        folder, name = os.path.split(part)
+        for made in (part, os.path.join(folder, f".{name}.crc")):
+            if os.path.exists(made):
+                os.remove(made)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True,

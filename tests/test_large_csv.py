@@ -78,3 +78,16 @@ def test_notes_in_one_file_equal_the_table(spark, tmp_path, data_dir):
         assert diff_rows(read_large_csv(spark, path, SCHEMAS["noteevents"]).collect(), notes.collect()) is None
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_many_tasks_write_and_read_one_headerless_file(spark, tmp_path, small_pieces):
+    # made-up texts with line breaks and quotes
+    rows = [(i, [None, "", 'a "b"\nc', f"text {i}"][i % 4]) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, text string").repartition(5)
+    path = tmp_path / "one file, 100%20"
+    spark.range(3).write.csv(str(path))  # replaced
+    write_csv(df, str(path), single_file=True)
+    assert len(list(path.glob("*.csv"))) == 1
+    back = read_large_csv(spark, str(path), df.schema, header=False)
+    assert back.rdd.getNumPartitions() > 5
+    assert diff_rows(back.collect(), rows) is None

@@ -26,37 +26,48 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.groupby(["subject_id", *CELL], dropna=False, as_index=False)["rows"].sum()
 
 
+def _merged(cells: np.ndarray) -> np.ndarray:
+    """Rows of ``vital, offset, value, rows`` with the rows of equal cells added up, sorted by vital and value."""
+    cells = cells[np.lexsort((cells[:, 1], cells[:, 2], cells[:, 0]))]
+    last, this = cells[:-1, :3], cells[1:, :3]
+    differs = (last != this) & ~(np.isnan(last) & np.isnan(this))
+    starts = np.flatnonzero(np.append(True, differs.any(axis=1)))
+    merged = cells[starts]
+    merged[:, 3] = np.add.reduceat(cells[:, 3], starts)
+    return merged
+
+
 def window_features(cells: np.ndarray) -> list[float]:
-    """The vital features of one patient, in the order of ``feature_names``, from rows of ``vital, offset, value, rows``."""
-    found = dict.fromkeys(feature_names(), 0.0)
+    """The vital features of one patient, in the order of ``feature_names``, from rows as ``_merged`` returns them.
+
+    All windows and vitals are computed together, since most patients have few readings.
+    """
     vital, offset, value, rows = cells.T
-    for window in FEATURE_WINDOWS:
-        low, high = WINDOWS[window] or (-np.inf, np.inf)
-        inside = (offset >= low) & (offset <= high) if WINDOWS[window] else np.full(len(cells), True)
-        for i, name in enumerate(VITALS):
-            here = inside & (vital == i)
-            known = here & ~np.isnan(value)
-            x, n = value[known], rows[known]
-            stats = {"len": rows[here].sum()}
-            if len(x):
-                order, total = np.argsort(x), n.sum()
-                upto, mean = np.cumsum(n[order]), (x * n).sum() / total
-                middle = np.searchsorted(upto, [(total - 1) // 2, total // 2], side="right")
-                stats |= {"mean": mean, "median": x[order][middle].mean()}
-                if total > 1:
-                    stats["std"] = np.sqrt((n * (x - mean)**2).sum() / (total - 1))
-            found |= {f"{window}_valuenum_{s}_{name}": float(stats.get(s, 0)) for s in FEATURE_STATS}
-    return list(found.values())
+    ranges = [WINDOWS[w] for w in FEATURE_WINDOWS]
+    inside = np.array([np.full(len(cells), True) if r is None else (offset >= r[0]) & (offset <= r[1]) for r in ranges])
+    shape = len(ranges), len(VITALS)
+    groups = shape[0] * shape[1]
+    group = (vital.astype(int) + shape[1] * np.arange(shape[0])[:, None]).ravel()
+    known = ~np.isnan(value)
+    here, n = (inside * rows).ravel(), (inside * (rows * known)).ravel()
+    x = np.tile(np.where(known, value, 0.0), shape[0])
+
+    total = np.bincount(group, n, groups)
+    mean = np.bincount(group, n * x, groups) / np.maximum(total, 1)
+    spread = np.bincount(group, n * (x - mean[group])**2, groups) / np.maximum(total - 1, 1)
+    before = np.cumsum(total) - total
+    middle = np.searchsorted(np.cumsum(n), [before + (total - 1) // 2, before + total // 2], side="right")
+    median = np.where(total > 0, x[np.minimum(middle, len(x) - 1)].mean(axis=0), 0.0)
+    stats = {"len": np.bincount(group, here, groups), "mean": mean, "median": median, "std": np.sqrt(spread)}
+    return np.stack([stats[s].reshape(shape) for s in sorted(FEATURE_STATS)], axis=1).ravel().tolist()
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add a patient's new readings to its histogram, and return its features."""
-    known = np.frombuffer(state.get[0]).reshape(-1, 4) if state.exists else np.empty((0, 4))
-    cells = pd.DataFrame(known, columns=[*CELL, "rows"])
+    cells = np.frombuffer(state.get[0]).reshape(-1, 4) if state.exists else np.empty((0, 4))
     for batch in batches:
-        both = pd.concat([cells, batch[cells.columns].astype(float)])
-        cells = both.groupby(CELL, dropna=False, as_index=False)["rows"].sum()
-    cells = np.ascontiguousarray(cells.to_numpy(float))
+        new = np.column_stack([batch[c].to_numpy(float) for c in (*CELL, "rows")])
+        cells = _merged(np.concatenate([cells, new]))
     state.update((cells.tobytes(),))
     yield pd.DataFrame({"subject_id": [key[0]], "features": [window_features(cells)]})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cohortspark.functions import codes
@@ -12,7 +13,7 @@ from cohortspark.operators.newton import LogisticNewtonModel
 from cohortspark.operators.vitals import feature_matrix, feature_names
 from cohortspark.sources import model_store
 from cohortspark.streaming.incremental import file_stream
-from cohortspark.streaming.risk_scores import read_risk_scores, start_risk_scores
+from cohortspark.streaming.risk_scores import _update, read_risk_scores, start_risk_scores
 from tests.frames import diff_rows
 from tests.tables import table, ts
 
@@ -48,3 +49,30 @@ def test_scores_follow_the_stream_and_survive_a_stop(spark, tmp_path):
     expected = features.select("subject_id", (model.probability() > 0.5).cast("int"), model.probability())
     assert diff_rows(scores(), expected.collect()) is None
     assert len({r["y_prob"] for r in scores()}) == 4
+
+
+class _State:
+    """The stored state of one patient."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_an_update_groups_no_table_per_patient(monkeypatch):
+    """Grouping with pandas costs milliseconds, which every patient of every arrival would pay."""
+    monkeypatch.delattr(pd.DataFrame, "groupby")
+    # made-up readings of one vital: two on the anchor day, one without a value, one without a day
+    columns = ["vital", "offset", "value", "rows"]
+    first = pd.DataFrame([(1.0, 0.0, 60.0, 1.0), (1.0, 0.0, np.nan, 1.0)], columns=columns)
+    second = pd.DataFrame([(1.0, 0.0, 60.0, 2.0), (1.0, 0.0, 80.0, 1.0), (1.0, np.nan, 90.0, 1.0), (1.0, 0.0, np.nan, 1.0)], columns=columns)
+    state = _State()
+    for batch in (first, second):
+        found = dict(zip(feature_names(), next(_update((7,), iter([batch]), state))["features"][0]))
+    assert len(np.frombuffer(state.get[0])) == 4 * 4
+    vital = sorted(codes.VITAL_NAMES)[1]
+    got = {w: [found[f"{w}_valuenum_{s}_{vital}"] for s in ("len", "mean", "median", "std")] for w in ("lastDay", "history")}
+    assert got["lastDay"] == [6, 65.0, 60.0, 10.0]
+    assert got["history"] == [7, 70.0, 60.0, np.sqrt(200.0)]
+    assert sum(x != 0 for x in found.values()) == 8

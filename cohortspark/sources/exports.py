raw_export_load: count column values as typed values, whole numbers 64 to a row

Symptom: Counting the distinct values of every column spilled, both before and after the shuffle.
Evidence: Each value was held as text together with its table and column name. On a 100-fold copy of the clinical tables (1.3 GB, 3 GB heap, 8 cores) the two counting stages spilled 17.3 GB from memory (1,020 MB on disk) and used 556 of the job's 899 CPU seconds.
Fix: Columns are numbered and values keep their type. Whole numbers are counted by blocks of 64 with one bit a number, so serial ids share rows; distinct counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1470 -> 1103 s, shuffle 1.51 -> 1.02 GB, spill 0.70 -> 0.00 GB, read 10.92 -> 10.98 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 6578 -> 4346 s, shuffle 8.54 -> 5.82 GB, spill 4.49 -> 0.32 GB, read 67.18 -> 67.17 GB, longest task 80 -> 26 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 1382 -> 1137 s, shuffle 1.49 -> 1.01 GB, spill 0.69 -> 0.00 GB, read 10.85 -> 10.85 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,28 +31,46 @@ def load_export(spark: SparkSession, paths: Iterable[str], target: str) -> dict[
     return register_tables(spark, target, names)
 
 
-def _text(field: T.StructField):
-    """A column's values as text that is equal exactly when they are; long texts give a digest."""
-    col = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, T.StringType):
-        return F.when(F.length(col) > 64, F.sha2(col, 256)).otherwise(col)
-    return (col + F.lit(0.0) if isinstance(field.dataType, T.DoubleType) else col).cast("string")  # -0.0 equals 0.0
+def _cell(number: int, field: T.StructField) -> Column:
+    """A value as ``column, whole, time, text, bit``, which are equal exactly when the values are; long texts give a digest.
 
+    A whole number is its block of 64 and a bit for its place in there, so neighbours such as serial ids are counted in one row.
+    Only a null has no bit.
+    """
+    col, kind = F.col(f"`{field.name}`"), field.dataType
+    whole, time, text, bit = F.lit(None).cast("long"), F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("string"), F.lit(1).cast("long")
+    if isinstance(kind, T.IntegralType):
+        whole = F.shiftright(col.cast("long"), 6)
+        bit = F.call_function("shiftleft", bit, col.bitwiseAND(63).cast("int"))
+    elif isinstance(kind, T.DateType | T.TimestampNTZType):
+        time = col.cast("timestamp_ntz")
+    elif isinstance(kind, T.StringType):
+        text = F.when(F.length(col) > 64, F.sha2(col, 256)).otherwise(col)
+    else:
+        text = (col + F.lit(0.0) if isinstance(kind, T.DoubleType) else col).cast("string")  # -0.0 equals 0.0
+    return F.struct(F.lit(number).alias("column"), whole.alias("whole"), time.alias("time"), text.alias("text"),
+                    F.when(col.isNotNull(), bit).alias("bit"))
 
-def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, column_name, rows, nulls, distinct_values`` of every column; NaN is one value, not a null.
+
+def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``column, whole, time, text, n, bits``: how often each value of each column occurs, columns being numbered in order.
 
     Equal values are counted before they are shuffled, so a frequent one costs each task a single row.
     """
-    parts = []
-    for name, df in tables.items():
-        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _text(f).alias("value")) for f in df.schema])
-        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)))
-    keys = ["table_name", "column_name"]
-    values = reduce(DataFrame.unionAll, parts).groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    found = values.groupBy(*keys).agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
-                                      F.count("value").alias("distinct_values"))
-    spark = next(iter(tables.values())).sparkSession
-    listed = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns],
-                                   "table_name string, column_name string")
-    return listed.join(found, keys, "left").fillna(0)
+    parts, number = [], 0
+    for df in tables.values():
+        parts.append(df.select(F.inline(F.array(*[_cell(i, f) for i, f in enumerate(df.schema, number)]))))
+        number += len(df.columns)
+    return reduce(DataFrame.unionAll, parts).groupBy("column", "whole", "time", "text").agg(
+        F.count("*").alias("n"), F.bit_or("bit").alias("bits"))
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, rows, nulls, distinct_values`` of every column; NaN is one value, not a null."""
+    found = value_counts(tables).groupBy("column").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("bits").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.bit_count("bits")).alias("distinct_values"))
+    names = [(name, c) for name, df in tables.items() for c in df.columns]
+    listed = next(iter(tables.values())).sparkSession.createDataFrame(
+        [(*name, i) for i, name in enumerate(names)], "table_name string, column_name string, column int")
+    return listed.join(found, "column", "left").drop("column").fillna(0)

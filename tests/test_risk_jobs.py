@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.plans import models, notes
-from cohortspark.sources.exports import load_export, profile_tables
+from cohortspark.sources.exports import load_export, profile_tables, value_counts
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,20 @@ def test_export_is_loaded_by_header(spark, tmp_path):
     assert spark.table("noteevents").count() == 2
     found = {r.column_name: (r.rows, r.nulls, r.distinct_values) for r in profile_tables(loaded).collect()}
     assert (found["text"], found["hadm_id"], found["category"]) == ((2, 0, 2), (2, 2, 0), (2, 0, 1))
+
+
+def test_profile_counts_every_kind_of_value(spark):
+    nan, day, noon = float("nan"), date(2101, 3, 28), datetime(2101, 3, 28, 12)
+    rows = [(1, -1, 0.0, "", day, noon), (1, -64, -0.0, " ", day, noon), (2, -65, nan, "x" * 70, None, noon.replace(microsecond=1)),
+            (2**62, 63, nan, "x" * 71, date(1, 1, 1), None), (-2**63, 64, None, None, day, noon), (None, None, 1.5, "X", day, noon)]
+    df = spark.createDataFrame(rows, "id long, n int, x double, text string, day date, time timestamp_ntz")
+    found = {(r.table_name, r.column_name): r[2:] for r in profile_tables({"a": df, "b": df.union(df).drop("x"), "none": df.where("false")}).collect()}
+    expected = {"id": (6, 1, 4), "n": (6, 1, 5), "x": (6, 1, 3), "text": (6, 1, 5), "day": (6, 1, 2), "time": (6, 1, 2)}
+    assert found == {("a", c): v for c, v in expected.items()} | {("none", c): (0, 0, 0) for c in expected} | {
+        ("b", c): (12, 2, v[2]) for c, v in expected.items() if c != "x"}
+
+
+def test_serial_ids_are_counted_in_blocks(spark):
+    ids = {"a": spark.range(64_000)}
+    assert value_counts(ids).count() == 1_000
+    assert [tuple(r) for r in profile_tables(ids).collect()] == [("a", "id", 64_000, 0, 64_000)]

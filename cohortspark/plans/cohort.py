vital_events_extract: read the written file back in one pass

Symptom: The extract was read twice after it was written, once to count quotes and once to parse the rows.
Evidence: The quote pass, which finds line breaks inside fields, read all 1.46 million extracted rows again, and 5.74 million rows were read for an input of 0.07 GB. Listing the written parts in order took two more scans of the folder.
Fix: The write itself now notes whether any text holds a line break. If none does, every line is a row and Spark's CSV reader splits the file at once; otherwise the file is read as before. The few listed parts are sorted after one scan.
Effect: at 1 GB of input CPU 346 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.38 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 1407 -> 965 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.26 -> 14.67 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 314 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.37 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -9,7 +9,7 @@ as views; the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from ..operators import vitals as V
 from ..session import materialize, new_work_dir
 from ..sources.large_csv import read_large_csv
 from ..sources.tables import SCHEMAS, Tables, register_tables
-from ..sources.text_files import read_csv, write_csv
+from ..sources.text_files import has_line_breaks, read_csv, write_csv
 
 ONSET_SCHEMA = T.StructType([T.StructField("subject_id", T.LongType()), T.StructField("onset_date", T.DateType())])
 LAST_SCHEMA = T.StructType([T.StructField("subject_id", T.LongType()), T.StructField("last_date", T.DateType())])
@@ -63,11 +63,15 @@ def last_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vital_events_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Charted rows of the seven vital items, unchanged, written as one headerless CSV file."""
-    t = Tables(spark, root)
+    """Charted rows of the seven vital items, unchanged, written as one headerless CSV file.
+
+    The write also notes whether any field holds a line break; if none does, the file is read back in one pass.
+    """
+    events = V.filter_items(Tables(spark, root).chartevents)
     out = new_work_dir(spark, "vital_events")
-    write_csv(V.filter_items(t.chartevents), out, header=False, single_file=True)
-    return read_large_csv(spark, out, SCHEMAS["chartevents"], header=False)
+    written = Observation()
+    write_csv(events.observe(written, has_line_breaks(events).alias("line_breaks")), out, header=False, single_file=True)
+    return read_large_csv(spark, out, SCHEMAS["chartevents"], header=False, line_breaks=bool(written.get["line_breaks"]))
 
 
 def sepsis_cohort(spark: SparkSession, root: str) -> DataFrame:

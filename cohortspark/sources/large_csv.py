@@ -59,16 +59,21 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return plain.union(parts.where(whole).select("record", "first")).union(joined.select("record", "first"))
 
 
-def read_large_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def read_large_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+                   line_breaks: bool = True) -> DataFrame:
     """Read CSV files as :func:`read_csv` does, but share each file among many tasks.
 
     The header names the columns, in any order; columns that ``schema`` doesn't name are left out, and one that the header
     lacks is an error.  Without ``header`` the schema applies by position.  Empty lines between records are skipped.  A record
     that doesn't fit the schema stops the job.
+
+    Where no field holds a line feed or carriage return, ``line_breaks=False`` saves the pass that looks for them.
     """
     types = {f.name: f.dataType for f in schema}
     names = read_csv(spark, path).columns if header else schema.names
     given = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names])
+    if not line_breaks and len(names) > 1:  # of a single column, Spark's reader would skip values of spaces only
+        return read_csv(spark, path, given, header, multi_line=False).select(*(F.col(f"`{f.name}`") for f in schema))
     records = csv_records(spark, path)
     record = F.regexp_replace("record", r"\r\z", "")
     rows = (records.where(~F.col("first")) if header else records).select(record.alias("record")).where("record != ''")

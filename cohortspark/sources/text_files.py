@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import re
 import shutil
+from functools import reduce
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -52,6 +54,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
         _join_parts(df.sparkSession, path)
 
 
+def has_line_breaks(df: DataFrame) -> Column:
+    """An aggregate: whether any text of ``df`` holds a line break (null without rows)."""
+    texts = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return F.bool_or(reduce(Column.__or__, (text.contains(end) for text in texts for end in "\r\n"), F.lit(False)))
+
+
 def _on_file_system(spark: SparkSession, path: str) -> bool:
     default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
     return (urlsplit(path).scheme or urlsplit(default).scheme) == "file"
@@ -59,7 +67,7 @@ def _on_file_system(spark: SparkSession, path: str) -> bool:
 
 def _join_parts(spark: SparkSession, path: str) -> None:
     """Put the part files just written to ``path`` into one; every task copies whole parts to their places."""
-    listed = spark.read.format("binaryFile").load(path).select("path", "length").orderBy("path").collect()
+    listed = sorted(spark.read.format("binaryFile").load(path).select("path", "length").collect())
     parts = [(re.sub("^file:/+", "/", file), length) for file, length in listed]
     if len(parts) < 2:
         return

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from cohortspark.plans.cohort import vital_events_extract
 from cohortspark.session import materialize
 from cohortspark.sources import large_csv
 from cohortspark.sources.large_csv import csv_records, read_large_csv
@@ -91,3 +92,27 @@ def test_many_tasks_write_and_read_one_headerless_file(spark, tmp_path, small_pi
     back = read_large_csv(spark, str(path), df.schema, header=False)
     assert back.rdd.getNumPartitions() > 5
     assert diff_rows(back.collect(), rows) is None
+
+
+def test_extract_without_line_breaks_is_read_back_in_one_pass(spark, tmp_path, small_pieces, monkeypatch):
+    passes = []
+    monkeypatch.setattr(large_csv, "csv_records", lambda spark, path: passes.append(path) or csv_records(spark, path))
+    # made-up readings with nulls, empty texts, quotes, commas and, in one folder only, line breaks
+    values = [None, "", " ", '"', 'a "b", c', "\\", "12.5"]
+    for name, more in (("plain", []), ("feed", ["a\nb"]), ("return", ["a\rb"]), ("none", None)):
+        rows = [(i, i % 3, None, None, 211, None, None, v, None if i % 2 else float("nan"), None, 0) for i, v in enumerate((values + more) * 9)] if more is not None else []
+        df = spark.createDataFrame(rows, SCHEMAS["chartevents"])
+        df.write.parquet(f"{tmp_path}/{name}/chartevents.parquet")
+        found = vital_events_extract(spark, f"{tmp_path}/{name}")
+        assert diff_rows(found.collect(), df.collect()) is None
+        assert len(passes) == (1 if more else 0)
+        passes.clear()
+
+
+def test_lines_are_records_where_no_field_holds_a_break(spark, tmp_path, small_pieces):
+    df = spark.createDataFrame([(i, [None, "", "  ", 'a "b", c'][i % 4]) for i in range(200)], "id long, text string")
+    for columns in (["text", "id"], ["text"]):
+        path = str(tmp_path / "-".join(columns))
+        write_csv(df.where("text is not null").select(columns), path, header=True)
+        expected = df.where("text is not null").select("text").collect()
+        assert diff_rows(read_large_csv(spark, path, df.select("text").schema, line_breaks=False).collect(), expected) is None

op2_pivot_index_products: multiply many queries with a cell at once

Symptom: The search spent most of its time in Python, going through each cell query by query in steps of 256 vectors.
Evidence: With 410,256 vectors and 8,206 queries (a copy of the embeddings under eight sets of ids), the last search stage took 190 of 275 task seconds, of which the JVM used 4. Where all vectors are equally long, the triangle inequality rules out almost none of them (0.07% here), so each query meets every cell.
Fix: The rings that the pivot distances leave are found for all queries of a cell together, and queries with neighbouring rings share one matrix product. Only products that reach a query's bound are looked at one by one.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 187 -> 162 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1273 -> 371 s, shuffle 1.29 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 87 -> 12 s, peak JVM execution memory of a task 247 -> 252 MB; with hot keys, at 0.6 GB of input CPU 169 -> 166 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.vectors import best, blocks, heap_table, matrix, offer, usable
+from cohortspark.llm.vectors import best, blocks, heap_table, matrix, offer, tiles, usable
 from cohortspark.session import materialize
 
-PIVOTS, PIVOT_SAMPLE, CELL_ROWS, QUERY_ROWS, STEP = 16, 2000, 8192, 8192, 256
+PIVOTS, PIVOT_SAMPLE, CELL_ROWS, QUERY_ROWS, TILE = 16, 2000, 8192, 8192, 32
+#: The bound of a query for which fewer than k products are known.
+UNBOUND = -2**63
 #: Below this length, products of whole numbers stay exact as doubles.
 EXACT = 2.0**52
 
@@ -28,38 +30,33 @@ def spread_pivots(sample: np.ndarray, n: int) -> np.ndarray:
     return sample[chosen]
 
 
-def search_cell(query: np.ndarray, bound: int | None, x: np.ndarray, ids: np.ndarray, distance: np.ndarray, length: float,
-                pivot: np.ndarray, own: int, k: int) -> list:
-    """The k largest products of one query in one cell, whose vectors are sorted by distance from its pivot.
+def search_cell(queries: np.ndarray, own: np.ndarray, bounds: np.ndarray, x: np.ndarray, ids: np.ndarray, distance: np.ndarray,
+                length: float, pivot: np.ndarray, k: int) -> list[list]:
+    """The k largest products of each query in one cell, whose vectors are sorted by distance from its pivot.
 
-    The search starts at the query's own distance from the pivot and widens the ring on both sides.  By the triangle
-    inequality, a vector is at least as far from the query as their distances from the pivot differ; the
-    search stops when that rules out a product as large as the k-th so far, or as ``bound``.
+    By the triangle inequality, a vector is at least as far from a query as their distances from the pivot differ.  That
+    leaves a ring of vectors whose products can reach the query's bound.  Queries whose rings begin close to each other
+    are multiplied with the vectors of all their rings at once.
     """
-    square = float(query @ query)
-    at = np.sqrt(((query - pivot[:-1])**2).sum() + pivot[-1]**2)
-    heap: list = []
-    low = high = int(np.searchsorted(distance, at))
-    while low > 0 or high < len(x):
-        worst = max([b for b in (bound, heap[0][0] if len(heap) == k else None) if b is not None], default=None)
-        reach = np.inf if worst is None else np.sqrt(max(square + length - 2 * float(worst), 0)) * (1 + 1e-9) + 1e-6 * np.sqrt(length + square)
-        rings = []
-        if low > 0 and at - distance[low - 1] <= reach:
-            rings.append(slice(max(0, low - STEP), low))
-            low = rings[-1].start
-        else:
-            low = 0
-        if high < len(x) and distance[high] - at <= reach:
-            rings.append(slice(high, min(len(x), high + STEP)))
-            high = rings[-1].stop
-        else:
-            high = len(x)
-        for ring in rings:
-            products = x[ring] @ query
-            near = np.flatnonzero((products >= (worst if worst is not None else -np.inf)) & (ids[ring] != own))
-            for j in near[np.lexsort((ids[ring][near], -products[near]))[:k]]:
-                offer(heap, (int(products[j]), -int(ids[ring][j]), int(products[j])), k)
-    return heap
+    heaps: list[list] = [[] for _ in own]
+    square = np.array([q @ q for q in queries], float)
+    at = np.array([np.sqrt(((q - pivot[:-1])**2).sum() + pivot[-1]**2) for q in queries])
+    reach = np.sqrt(np.maximum(square + length - 2 * bounds.astype(float), 0)) * (1 + 1e-9) + 1e-6 * np.sqrt(length + square)
+    low, high = np.searchsorted(distance, at - reach), np.searchsorted(distance, at + reach, side="right")
+    order = np.argsort(low)
+    order = order[low[order] < high[order]]
+    for some in (order[tile] for tile in tiles(len(order), TILE)):
+        ring = slice(low[some].min(), high[some].max())
+        products, least = queries[some] @ x[ring].T, bounds[some]
+        if (least == UNBOUND).any() and products.shape[1] > k:  # one of the k + 1 largest may be the query itself
+            least = np.maximum(least, np.partition(products, -k - 1, axis=1)[:, -k - 1])
+        large = products >= least[:, None]
+        for i in np.flatnonzero(large.any(axis=1)):
+            near = np.flatnonzero(large[i] & (ids[ring] != own[some[i]]))
+            found, others = products[i, near], ids[ring][near]
+            for j in np.lexsort((others, -found))[:k]:
+                offer(heaps[some[i]], (int(found[j]), -int(others[j]), int(found[j])), k)
+    return heaps
 
 
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -117,9 +114,8 @@ def _of_size(kept: DataFrame, is_query: Column, k: int, length: float) -> DataFr
             return pa.table([pa.array([], pa.int64())] * 3, names)
         b = b.sort_by("distance")
         x, ids, distance = matrix(b["x"], exact), b["vec_id"].to_numpy(), b["distance"].to_numpy()
-        pivot, own = pivots[b["pivot"][0].as_py()], a["query_id"].to_numpy()
-        heaps = [search_cell(q, bound, x, ids, distance, length, pivot, i, k)
-                 for q, bound, i in zip(matrix(a["query"], exact), a["bound"].to_pylist(), own)]
+        pivot, own, bounds = pivots[b["pivot"][0].as_py()], a["query_id"].to_numpy(), a["bound"].fill_null(UNBOUND).to_numpy().astype(exact)
+        heaps = search_cell(matrix(a["query"], exact), own, bounds, x, ids, distance, length, pivot, k)
         table = heap_table(heaps, own, names)
         return table.set_column(2, "score", table["score"].cast(pa.int64()))
 

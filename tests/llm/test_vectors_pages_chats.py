@@ -7,13 +7,14 @@ import time
 import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.llm import chat, products
 from cohortspark.llm.html_blocks import blocks
 from cohortspark.llm.main_text import Labeller, extract_text
 from cohortspark.llm.neighbours import nearest
-from cohortspark.llm.products import largest_products
+from cohortspark.llm.products import UNBOUND, largest_products, search_cell
 
 
 def vectors(spark):
@@ -61,6 +62,27 @@ def test_products_in_small_blocks_equal_those_in_one(spark, monkeypatch):
     assert largest_products(df, F.lit(True)).orderBy("query_id", "rank").collect() == whole
 
 
+@pytest.mark.parametrize("kind", [np.float64, np.int64])
+@pytest.mark.parametrize("rows", [1, 5, 400])
+def test_a_cell_is_searched_for_many_queries_at_once(kind, rows):
+    rng = np.random.default_rng(rows)
+    x = rng.integers(-40, 40, (rows, 4)) * rng.choice([1, 20], (rows, 1))  # short vectors lie in another ring than long ones
+    x[rows // 2:rows // 2 + 60] = x[0]
+    ids, length = rng.permutation(rows), float((x**2).sum(axis=1).max())
+    last = np.sqrt(length - (x**2).sum(axis=1))
+    pivot = np.append(x[0], last[0]).astype(float)
+    distance = np.sqrt(((x - pivot[:-1])**2).sum(axis=1) + (last - pivot[-1])**2)
+    order = np.argsort(distance)
+    x, ids, distance = x[order], ids[order], distance[order]
+    queries, own = np.vstack([x[:90], 3 * x[:1] // 4]), np.append(ids[:90], -1)
+    products = queries @ x.T
+    bounds = np.where(np.arange(len(own)) % 3 == 0, products.max(axis=1) - 50, UNBOUND)
+    heaps = search_cell(queries.astype(kind), own, bounds.astype(kind), x.astype(kind), ids, distance, length, pivot, 5)
+    for i, heap in enumerate(heaps):
+        expected = [(p, -j, p) for p, j in zip(products[i].tolist(), ids.tolist()) if j != own[i] and p >= bounds[i]]
+        assert sorted(heap, reverse=True) == sorted(expected, reverse=True)[:5]
+
+
 def test_searches_of_empty_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest(empty, F.lit(True)).count() == 0 and largest_products(empty, F.lit(True)).count() == 0

op2_pivot_index_products: plan the cells as constants and join bounds before repeating queries

Symptom: The JVM read the vector index again and again and ran many small joins around the search.
Evidence: The number of cells of each of the 16 pivots was computed anew wherever the plan used it. Queries were repeated for every cell, vectors included, and only then joined with their bounds. On 0.02 GB with 51,282 vectors the job read 830,772 rows, and its plan had 29 exchanges and 14 broadcast joins.
Fix: The cell counts, at most 16 numbers, are collected once and become a constant of the plan. Each query gets its bound before it is repeated for the other cells.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 187 -> 162 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1273 -> 371 s, shuffle 1.29 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 87 -> 12 s, peak JVM execution memory of a task 247 -> 252 MB; with hot keys, at 0.6 GB of input CPU 169 -> 166 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -101,12 +101,13 @@ def _of_size(kept: DataFrame, is_query: Column, k: int, length: float) -> DataFr
 
     index = materialize(spark, kept.select("vec_id", "x").mapInArrow(
         keyed, "vec_id long, x array<double>, pivot long, distance double, nearest long"), "index")
-    cells = index.groupBy("pivot").agg(F.ceil(F.count("*") / CELL_ROWS).alias("cells"))
-    placed = index.join(F.broadcast(cells), "pivot").withColumn("cell", F.pmod(F.xxhash64("vec_id"), "cells"))
-    every = F.broadcast(cells.groupBy().agg(F.collect_list(F.struct("pivot", "cells")).alias("all")))
-    queries = index.where(is_query).select("vec_id", "x", "nearest").join(every)
-    first = queries.select("vec_id", "x", F.expr("coalesce(filter(all, c -> c.pivot = nearest)[0], all[0])").alias("at")).select(
-        "vec_id", "x", F.col("at.pivot").alias("pivot"), F.pmod(F.xxhash64("vec_id"), "at.cells").alias("cell"), F.lit(None).cast("long").alias("bound"))
+    counted = index.groupBy("pivot").agg(F.ceil(F.count("*") / CELL_ROWS).alias("cells"), F.count_if(is_query).alias("queries")).collect()
+    # one entry a pivot, so it is a constant of the plan and needs no join
+    cells = F.create_map(*[F.lit(n).cast("long") for r in counted for n in (r.pivot, r.cells)])
+    cell = F.pmod(F.xxhash64("vec_id"), cells[F.col("pivot")]).alias("cell")
+    placed = index.select("vec_id", "x", "distance", "pivot", cell)
+    nearest = F.when(F.map_contains_key(cells, F.col("nearest")), F.col("nearest")).otherwise(counted[0].pivot)
+    queries = index.where(is_query).select("vec_id", "x", nearest.alias("pivot")).select("vec_id", "x", "pivot", cell)
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
@@ -119,22 +120,22 @@ def _of_size(kept: DataFrame, is_query: Column, k: int, length: float) -> DataFr
         table = heap_table(heaps, own, names)
         return table.set_column(2, "score", table["score"].cast(pa.int64()))
 
-    def searched(asked: DataFrame, parts: DataFrame) -> DataFrame:
-        """``parts`` has the number of blocks that the queries of each cell are dealt over: ``pivot, cell, blocks``."""
-        parts, cell = F.broadcast(parts), ["pivot", "cell", "block"]
-        asked = asked.join(parts, ["pivot", "cell"]).select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), "bound", "pivot", "cell",
-                                                            F.pmod(F.xxhash64("vec_id", F.lit(1)), "blocks").alias("block"))
-        each = placed.join(parts, ["pivot", "cell"]).select("vec_id", "x", "distance", "pivot", "cell", F.explode(
-            F.expr("sequence(0, blocks - 1)")).alias("block"))
-        return asked.groupBy(*cell).cogroup(each.groupBy(*cell)).applyInArrow(search, "query_id long, vec_id long, score long")
-
-    asks = first.groupBy("pivot", "cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks"))
-    begun = materialize(spark, searched(first, asks), "found")
+    def searched(asked: DataFrame, among: DataFrame) -> DataFrame:
+        """Both tables say in ``blocks`` how many blocks the queries of each cell are dealt over."""
+        block = ["pivot", "cell", "block"]
+        asked = asked.select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), "bound", "pivot", "cell",
+                             F.pmod(F.xxhash64("vec_id", F.lit(1)), "blocks").alias("block"))
+        each = among.select("vec_id", "x", "distance", "pivot", "cell", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+        return asked.groupBy(*block).cogroup(each.groupBy(*block)).applyInArrow(search, "query_id long, vec_id long, score long")
+
+    asks = F.broadcast(queries.groupBy("pivot", "cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks")))
+    first = queries.withColumn("bound", F.lit(None).cast("long"))
+    begun = materialize(spark, searched(first.join(asks, ["pivot", "cell"]), placed.join(asks, ["pivot", "cell"])), "found")
     bounds = begun.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
-    rest = queries.select("vec_id", "x", F.explode("all").alias("at")).select("vec_id", "x", "at.pivot", F.explode(
-        F.expr("sequence(0, at.cells - 1)")).alias("cell"))
-    rest = rest.join(first.select("vec_id", "pivot", "cell"), ["vec_id", "pivot", "cell"], "left_anti")
-    rest = rest.join(bounds, rest.vec_id == bounds.query_id, "left").select("vec_id", "x", "pivot", "cell", "bound")
-    n_blocks = F.lit(blocks(queries.count(), QUERY_ROWS)).cast("long")
-    every_cell = cells.select("pivot", F.explode(F.expr("sequence(0, cells - 1)")).alias("cell"), n_blocks.alias("blocks"))
-    return begun.union(searched(rest, every_cell))
+    # each query gets its bound before it is repeated for all cells but its first
+    rest = queries.join(bounds, queries.vec_id == bounds.query_id, "left").select(
+        "vec_id", "x", "bound", F.struct("pivot", "cell").alias("first"), F.explode(cells).alias("pivot", "cells")).select(
+        "vec_id", "x", "bound", "first", "pivot", F.explode(F.expr("sequence(0, cells - 1)")).alias("cell")).where(
+        F.struct("pivot", "cell") != F.col("first"))
+    n_blocks = F.lit(blocks(sum(r.queries for r in counted), QUERY_ROWS)).cast("long")
+    return begun.union(searched(rest.withColumn("blocks", n_blocks), placed.withColumn("blocks", n_blocks)))

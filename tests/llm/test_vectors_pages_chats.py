@@ -62,6 +62,12 @@ def test_products_in_small_blocks_equal_those_in_one(spark, monkeypatch):
     assert largest_products(df, F.lit(True)).orderBy("query_id", "rank").collect() == whole
 
 
+def test_queries_get_their_bounds_before_they_are_repeated_for_each_cell(spark):
+    plan = largest_products(vectors(spark)[0].where("size(embedding) = 8"), F.lit(True))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+    assert plan.index("explode(map") < plan.index("Join LeftOuter")  # a plan lists later steps first
+
+
 @pytest.mark.parametrize("kind", [np.float64, np.int64])
 @pytest.mark.parametrize("rows", [1, 5, 400])
 def test_a_cell_is_searched_for_many_queries_at_once(kind, rows):
